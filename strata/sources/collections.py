@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Read-side stand-in for an empty unquoted CSV field: only such fields read as
@@ -73,13 +74,26 @@ def publish_reports(reports: list[tuple[str, DataFrame]], store: str,
 def export_report_csv(df: DataFrame, path: str) -> str:
     """Quoted CSV extract for reporting tools.
 
-    Header line, every field quoted, embedded quotes doubled, NULL written as an
-    empty unquoted field and the empty string as ``""`` so the two stay distinct.
+    Header line, every value quoted with embedded quotes doubled, NULL written
+    as an empty *unquoted* field so it stays distinct from empty text.  Spark's
+    CSV writer quotes NULLs too when quoting everything, so the lines are built
+    with column expressions and each output file gets its header line prepended
+    as its partition is written.
     """
-    (df.write.mode("overwrite")
-       .option("header", True).option("quoteAll", True)
-       .option("escape", '"').option("nullValue", None).option("emptyValue", '""')
-       .csv(path))
+    def field(c: str):
+        text = F.col(c).cast("string")
+        return F.when(text.isNull(), F.lit("")).otherwise(
+            F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')))
+
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+    lines = df.select(F.concat_ws(",", *[field(c) for c in df.columns]).alias("value"))
+
+    def with_header(batches):
+        import pandas as pd
+        yield pd.DataFrame({"value": [header]})
+        yield from batches
+
+    lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
     return path
 
 
