@@ -1,0 +1,37 @@
+"""Stata survey files (``.dta``) read in parallel, one file per task.
+
+Spark lists and reads the files as binary rows (``binaryFile``); each file is
+decoded with pandas inside the task that holds it, and the decoded rows are
+cast to the caller's schema.  Many files therefore load in parallel, and no
+file passes through the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def read_stata_files(spark: SparkSession, folder: str, schema: StructType,
+                     file_glob: str = "*.dta", recursive: bool = True) -> DataFrame:
+    """All Stata files under ``folder`` as one typed table, plus the ``source_file`` of each row."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
+             .option("recursiveFileLookup", recursive).load(folder).select("path", "content"))
+    names = [f.name for f in schema.fields]
+    out_schema = StructType(list(schema.fields)).add("source_file", "string")
+
+    def decode(batches):
+        import io
+
+        import pandas as pd
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                frame = pd.read_stata(io.BytesIO(content), convert_categoricals=False)
+                frame = frame.reindex(columns=names)
+                frame = frame.astype(object).where(frame.notna(), None)
+                frame["source_file"] = path
+                yield frame
+
+    decoded = files.mapInPandas(decode, out_schema)
+    return decoded.select(*[F.col(f.name).cast(f.dataType) for f in out_schema.fields])
