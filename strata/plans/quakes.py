@@ -361,14 +361,31 @@ def quake_format_conversion(quakes: DataFrame, folder: str) -> DataFrame:
             writer = writer.option("ignoreNullFields", False)
         writer.format(fmt).save(path)
         copies[fmt] = reader.format(fmt).load(path).select(*CLEAN_COLUMNS)
-    for fmt, copy in copies.items():
-        missing = source.exceptAll(copy).limit(1).count()
-        extra = copy.exceptAll(source).limit(1).count()
-        if missing or extra:
-            raise ValueError(f"{fmt} copy differs from the source")
+    check_same_rows(source, copies)
     return copies["json"]
 
 
+def check_same_rows(source: DataFrame, copies: dict[str, DataFrame]) -> None:
+    """Raise unless every copy holds exactly the source's rows as a multiset.
+
+    One aggregate counts each distinct row in the source and in every copy
+    (grouping treats NULLs as equal), so all copies are checked in one pass.
+    """
+    tagged = source.withColumn("__src", F.lit("source"))
+    for name, copy in copies.items():
+        tagged = tagged.unionByName(copy.withColumn("__src", F.lit(name)))
+    names = ["source", *copies]
+    counts = tagged.groupBy(*source.columns).agg(*[F.count_if(F.col("__src") == n).alias(f"__{n}") for n in names])
+    differs = None
+    for n in copies:
+        c = F.col(f"__{n}") != F.col("__source")
+        differs = c if differs is None else differs | c
+    bad = counts.where(differs).select(*[f"__{n}" for n in names]).limit(1).collect()
+    if bad:
+        wrong = [n for n in copies if bad[0][f"__{n}"] != bad[0]["__source"]]
+        raise ValueError(f"copies differ from the source: {', '.join(wrong)}")
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def clean_quakes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Lazy scan of ``<data_dir>/<name>.parquet``, spread over the cluster when it would not be."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than there are task slots.
+
+    A file stored as one row group is read by one task; heavy per-row work on
+    it (tokenising, parsing) would then run on one core.  Large inputs already
+    have many more splits than slots and are returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
