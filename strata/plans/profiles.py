@@ -33,12 +33,15 @@ PROFILE_REQUIRED = ["student_id", "lastname", "curriculum"]
 def representative_profiles(profiles: DataFrame) -> DataFrame:
     """One profile per ``student_id``: the copy with the highest credits (NULL lowest).
 
-    ``max`` over a struct led by credits picks it; the remaining fields break
-    ties deterministically, and identical copies collapse.  The aggregate is
-    combined map-side, so an id exported many times costs one row per task.
+    Copies tied on credits go to the most complete one (most non-null fields);
+    the remaining fields break any further tie deterministically, and
+    identical copies collapse.  ``max`` over a struct led by those keys picks
+    the copy; the aggregate is combined map-side, so an id exported many times
+    costs one row per task.
     """
     others = [c for c in profiles.columns if c not in ("student_id", "credits")]
-    best = F.max(F.struct(F.col("credits"), *[F.col(c) for c in others])).alias("__p")
+    filled = sum((F.col(c).isNotNull().cast("int") for c in profiles.columns), F.lit(0))
+    best = F.max(F.struct(F.col("credits"), filled.alias("__filled"), *[F.col(c) for c in others])).alias("__p")
     return (profiles.groupBy("student_id").agg(best)
             .select("student_id", *[F.col(f"__p.{c}").alias(c) for c in others],
                     F.col("__p.credits").alias("credits"))
@@ -311,7 +314,11 @@ def student_profiles_etl_job(spark, data_dir):
 
 STUDENTS_SQL = """
 SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY credits DESC NULLS LAST) AS __r
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY credits DESC NULLS LAST,
+      (firstname IS NOT NULL)::INT + (lastname IS NOT NULL)::INT + (birthdate IS NOT NULL)::INT
+      + (regionOfOrigin IS NOT NULL)::INT + (institutionOfOrigin IS NOT NULL)::INT + (mobility IS NOT NULL)::INT
+      + (attendance IS NOT NULL)::INT + (graduated IS NOT NULL)::INT + (studies IS NOT NULL)::INT
+      + (curriculum IS NOT NULL)::INT DESC) AS __r
   FROM student_profiles) WHERE __r = 1
 """
 
