@@ -19,6 +19,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from strata.operators.scalars import with_scalars
 
 
 def _cols(cols):
@@ -96,7 +97,7 @@ def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
         qs = exact_quantiles(df.select(F.lit(c).alias("__column"), c), "__column", c,
                              [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("__column", "n")
         # Both sides are single-row aggregates, so the product is one row.
-        row = moments.crossJoin(F.broadcast(qs)) if qs is not None else moments
+        row = with_scalars(moments, qs)
         parts.append(row.select(F.lit(c).alias("column"), F.col("rows").cast("bigint"),
                                 F.col("missing").cast("bigint"), "min", "q1", "median", "mean",
                                 "q3", "max", "sd"))
@@ -122,7 +123,7 @@ def histogram_stacked(df: DataFrame, value: str, width: float, stack_by: str) ->
     on_edge = (F.col(value) / F.lit(width) - F.lit(0.5)) == F.floor(F.col(value) / F.lit(width) - F.lit(0.5))
     k = F.when((F.col(value) == F.col("__min")) & on_edge, k + 1).otherwise(k)
     # The minimum is a single scalar row.
-    binned = data.crossJoin(F.broadcast(lowest)).select(stack_by, (k * F.lit(float(width))).cast("double").alias("bin_center"))
+    binned = with_scalars(data, lowest).select(stack_by, (k * F.lit(float(width))).cast("double").alias("bin_center"))
     counts = binned.groupBy(stack_by, "bin_center").agg(F.count(F.lit(1)).alias("count"))
     from pyspark.sql import Window
     w = (Window.partitionBy("bin_center").orderBy(F.col(stack_by).asc_nulls_last())
@@ -162,7 +163,7 @@ def kernel_density(df: DataFrame, by: str, value: str, points: int = 512,
     grid = grid.select((F.col("g_min") - cut * F.col("h_max")).alias("lo"),
                        ((F.col("g_max") - F.col("g_min") + 2 * cut * F.col("h_max")) / (points - 1)).alias("step"))
     # ``grid`` is one scalar row; ``stats`` has one row per group.
-    st = stats.select(by, "n", "h").crossJoin(F.broadcast(grid))
+    st = with_scalars(stats.select(by, "n", "h"), grid)
     contrib = null_safe_join(vc, st, [by])
     first = F.greatest(F.lit(1), (F.ceil((v - reach * F.col("h") - F.col("lo")) / F.col("step")) + 1).cast("int"))
     last = F.least(F.lit(points), (F.floor((v + reach * F.col("h") - F.col("lo")) / F.col("step")) + 1).cast("int"))

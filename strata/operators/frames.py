@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.distributions import null_safe_join
+from strata.operators.scalars import with_scalars
 
 # Largest table joined to every row of another without a size check.
 CROSS_JOIN_ROW_LIMIT = 100_000
@@ -216,7 +217,7 @@ def describe_table(df: DataFrame) -> DataFrame:
                                    "position int, name string, type string")
     # One row of counts.
     counts = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("columns", F.lit(len(df.columns)))
-    return fields.crossJoin(F.broadcast(counts))
+    return with_scalars(fields, counts)
 
 
 def distinct_aggregates(df: DataFrame, keys: list[str], col: str) -> DataFrame:
@@ -255,7 +256,7 @@ def share_of_total(df: DataFrame, count_col: str, label_col: str, by: list[str]
     if total is None:
         tot = df.agg(F.sum(count_col).alias("__total"))
         # One row of totals.
-        df = df.crossJoin(F.broadcast(tot))
+        df = with_scalars(df, tot)
         total = F.col("__total")
     share = F.bround(F.lit(100.0) * F.col(count_col) / total, digits)
     text = F.regexp_replace(share.cast(f"decimal(38,{digits})").cast("string"), r"\.?0+$", "")

@@ -16,6 +16,7 @@ from strata.operators.distributions import histogram_stacked
 from strata.plans.common import default_store
 from strata.sources.collections import publish_reports, read_collection
 from strata.sources.tables import read_table
+from strata.operators.scalars import with_scalars
 
 # How many values of each dimension the linked breakdown keeps (None keeps all).
 BREAKDOWN_LIMITS = [("race", 4), ("gender", None), ("state", 5), ("armed", 5)]
@@ -60,7 +61,7 @@ def top_manner_shares(incidents: DataFrame, k: int = 3) -> DataFrame:
     # ``total`` is a single scalar row.
     share = F.bround(F.lit(100.0) * F.col("incidents") / F.col("__total"), 2)
     w = Window.orderBy(F.col("incidents").desc(), F.col("manner_of_death").asc())
-    return (top.crossJoin(F.broadcast(total))
+    return (with_scalars(top, total)
             .select("manner_of_death", F.col("incidents").cast("bigint"), share.alias("share"),
                     share_caption(share, F.col("manner_of_death")).alias("caption"),
                     F.row_number().over(w).cast("int").alias("rank")))
@@ -116,7 +117,7 @@ def incident_race_threat_test(incidents: DataFrame) -> DataFrame:
     totals = cells.agg(F.sum("o").alias("n"), F.count_distinct("race").alias("nr"),
                        F.count_distinct("threat_level").alias("nc"))
     # ``totals`` is a single scalar row.
-    j = cells.join(rows, "race").join(cols, "threat_level").crossJoin(F.broadcast(totals))
+    j = with_scalars(cells.join(rows, "race").join(cols, "threat_level"), totals)
     return (j.groupBy("n", "nr", "nc")
             .agg(F.sum(F.col("o") * F.col("o") * F.col("n") / (F.col("r") * F.col("c"))).alias("s"))
             .select((F.col("s") - F.col("n")).alias("statistic"),
@@ -202,7 +203,8 @@ def top_manner_shares_job(spark, data_dir):
 
 
 def linked_incident_breakdown_job(spark, data_dir):
-    return linked_incident_breakdown(load_incidents(spark, data_dir), load_encounters(spark, data_dir))
+    # Rows with an id are never empty, so the join needs no empty-row pass (and reads three columns).
+    return linked_incident_breakdown(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "encounters"))
 
 
 def incident_cross_tab_job(spark, data_dir):
@@ -222,7 +224,8 @@ def incident_state_ranks_job(spark, data_dir):
 
 
 def encounters_without_incident_job(spark, data_dir):
-    return encounters_without_incident(load_incidents(spark, data_dir), read_table(spark, data_dir, "encounters"))
+    # Only non-null incident ids are used, and such rows are never empty.
+    return encounters_without_incident(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "encounters"))
 
 
 def register_full_match_job(spark, data_dir):

@@ -16,6 +16,7 @@ from strata.operators.distributions import exact_quantiles
 from strata.plans.common import default_store
 from strata.sources.collections import publish_reports, read_collection
 from strata.sources.tables import read_table
+from strata.operators.scalars import with_scalars
 
 VERTEX_COLUMNS = ["district_id", "dist_name", "polygon", "ring", "seq", "lon", "lat", "is_hole"]
 CLASS_PROBS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
@@ -48,7 +49,7 @@ def poverty_quantile_classes(districts: DataFrame) -> DataFrame:
     breaks = exact_quantiles(districts.withColumn("__all", F.lit(1)), ["__all"], "poverty",
                              CLASS_PROBS, names).drop("__all", "n")
     # One row of breaks.
-    j = districts.crossJoin(F.broadcast(breaks))
+    j = with_scalars(districts, breaks)
     cls = None
     for i in range(len(CLASS_PROBS) - 1, 0, -1):
         cls = F.when(F.col("poverty") <= F.col(f"b{i}"), F.lit(i)) if cls is None else \
@@ -63,7 +64,7 @@ def poverty_colour_scale(districts: DataFrame) -> DataFrame:
     """Position on a square-root scale from 0 (least poverty) to 1 (most)."""
     lim = districts.agg(F.min("poverty").alias("__min"), F.max("poverty").alias("__max"))
     # One row of limits.
-    j = districts.crossJoin(F.broadcast(lim))
+    j = with_scalars(districts, lim)
     span = F.sqrt("__max") - F.sqrt("__min")
     pos = F.when(F.col("__max") == F.col("__min"), F.lit(0.0)).otherwise(
         (F.sqrt("poverty") - F.sqrt("__min")) / span)

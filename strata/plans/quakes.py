@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import parse_ddmmyyyy, parse_decimal
@@ -21,6 +21,7 @@ from strata.plans.common import default_store, scratch
 from strata.sources.collections import (CSV_NULL_MARKER, read_collection, write_collection,
                                        write_partitioned)
 from strata.sources.tables import read_table, read_text_table
+from strata.operators.scalars import with_scalars
 
 # Feed columns the reports never use.
 UNUSED_FEED_COLUMNS = [
@@ -97,19 +98,26 @@ def run_quake_etl(spark: SparkSession, data_dir: str, store: str | None = None)
 
 # ---------------------------------------------------------------- reports
 
+def magnitude_class(m: Column) -> Column:
+    """The class whose half-open range holds ``m`` (NULL below every range), as one CASE expression."""
+    expr = None
+    for name, low, high in MAGNITUDE_CLASSES:
+        cond = (m >= low) & (m < high) if high is not None else (m >= low)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
 def quake_magnitude_classes(quakes: DataFrame) -> DataFrame:
     """Quakes and largest magnitude per (year, magnitude class).
 
-    The class ranges are a tiny fixed table, so they are broadcast and matched
-    with a range predicate; magnitudes below every range match nothing.
+    The class ranges become one CASE expression, so matching stays inside the
+    scan's generated code; magnitudes below every range match nothing.
     """
-    spark = quakes.sparkSession
-    classes = spark.createDataFrame(MAGNITUDE_CLASSES, "class string, low double, high double")
     m = F.col("magnitude")
-    data = quakes.where(m.isNotNull() & F.col("year").isNotNull()).select("year", "magnitude")
-    cond = (m >= F.col("low")) & (F.col("high").isNull() | (m < F.col("high")))
-    return (data.join(F.broadcast(classes), cond)
-            .groupBy("year", "class")
+    data = (quakes.where(m.isNotNull() & F.col("year").isNotNull())
+            .select("year", "magnitude", magnitude_class(m).alias("class"))
+            .where(F.col("class").isNotNull()))
+    return (data.groupBy("year", "class")
             .agg(F.count(F.lit(1)).alias("quakes"), F.max("magnitude").alias("max_magnitude"))
             .select(F.col("year").cast("int"), "class", F.col("quakes").cast("bigint"), "max_magnitude"))
 
@@ -218,7 +226,7 @@ def quake_feed_validation(raw: DataFrame, quarantine_path: str | None = None) ->
                          *[F.count_if(F.col(f"__{k}")).alias(k) for k in bad])
     distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("__distinct"))
     # Both sides are single-row aggregates.
-    both = counts.crossJoin(distinct_rows)
+    both = with_scalars(counts, distinct_rows)
     stacked = both.select(F.explode(F.array(
         *[F.struct(F.lit(k).alias("rule"), F.col(k).cast("bigint").alias("violations")) for k in bad],
         F.struct(F.lit("repeated_row").alias("rule"),
