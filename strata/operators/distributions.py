@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from strata.operators.scalars import with_scalars
 
@@ -47,26 +47,61 @@ def value_counts(df: DataFrame, by: list[str] | str, value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, by: list[str] | str, value: str,
-                    probs: list[float], names: list[str]) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group, plus ``n``.
-
-    Works on pre-aggregated value counts so memory follows distinct values.
+                    probs: list[float], names: list[str], accuracy: int = 100_000) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, plus ``n``, without holding a group in one task.
+
+    A Greenwald-Khanna sketch per group (``percentile_approx``, merged
+    map-side) brackets each target rank between two values whose ranks are
+    within n / ``accuracy`` of it.  Rows are then counted below each bracket,
+    and only the distinct values inside the bracket are ranked exactly, so the
+    work on any one group shrinks by a factor of about ``accuracy`` / 6.  Groups of
+    at most 4 x ``accuracy`` rows are ranked whole (their distinct values are few).
     """
     by = _cols(by)
-    vc = value_counts(df, by, value)
-    q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col("__freq"))
-    agg = vc.groupBy(*by).agg(q.alias("__q"), F.sum("__freq").alias("n"))
-    return agg.select(*by, "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
+    v = F.col("__v")
+    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
+    margin = 3.0 / accuracy
+    edges = []
+    for p in probs:
+        edges += [max(0.0, p - margin), min(1.0, p + margin)]
+    sketch = data.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(v, F.array(*[F.lit(e) for e in edges]), accuracy).alias("__b"))
+    j = null_safe_join(data, sketch, by)
+    # Small groups (n <= 4 * accuracy) are ranked whole; larger ones have slack for rounding.
+    large = F.col("n") > F.lit(4 * accuracy)
+    lo = [F.when(large, F.col("__b")[2 * i]) for i in range(len(probs))]
+    hi = [F.when(large, F.col("__b")[2 * i + 1]) for i in range(len(probs))]
+    below = j.groupBy(*by).agg(*[F.count_if(v < lo[i]).alias(f"__below{i}") for i in range(len(probs))])
+    inside = F.filter(F.array(*[F.when((lo[i].isNull() | (v >= lo[i])) & (hi[i].isNull() | (v <= hi[i])), F.lit(i))
+                                for i in range(len(probs))]), lambda x: x.isNotNull())
+    cands = (j.select(*by, "__v", F.explode(inside).alias("__i"))
+             .groupBy(*by, "__i", "__v").agg(F.count(F.lit(1)).alias("__f")))
+    cum = F.sum("__f").over(Window.partitionBy(*by, "__i").orderBy("__v")
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cands = cands.withColumn("__cum", cum)
+    targets = null_safe_join(sketch.select(*by, "n"), below, by)
+    targets = targets.select(*by, "n", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("__i"), F.lit(float(p)).alias("__p"), F.col(f"__below{i}").alias("__below"))
+        for i, p in enumerate(probs)])))
+    pos = (F.col("n") - 1) * F.col("__p")
+    targets = targets.select(*by, "n", "__i", "__below", F.floor(pos).alias("__r0"), F.ceil(pos).alias("__r1"),
+                             (pos - F.floor(pos)).alias("__frac"))
+    t = null_safe_join(cands, targets, by + ["__i"])
+    reach = F.col("__below") + F.col("__cum")
+    picked = t.groupBy(*by, "__i").agg(
+        F.min(F.when(reach > F.col("__r0"), v)).alias("__v0"), F.min(F.when(reach > F.col("__r1"), v)).alias("__v1"),
+        F.first("__frac").alias("__frac"))
+    q = F.col("__v0") + F.col("__frac") * (F.col("__v1") - F.col("__v0"))
+    wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("__i") == i, q)).alias(nm) for i, nm in enumerate(names)])
+    return null_safe_join(sketch.select(*by, "n"), wide, by).select(*by, "n", *names)
 
 
 def boxplot_stats(df: DataFrame, by: list[str] | str, value: str) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and outlier counts per group."""
     by = _cols(by)
     vc = value_counts(df, by, value)
-    q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("__freq"))
-    stats = (vc.groupBy(*by).agg(q.alias("__q"), F.sum("__freq").alias("n"))
-               .select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                       F.col("__q")[2].alias("q3")))
+    stats = exact_quantiles(df, by, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     stats = (stats.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
                   .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     joined = null_safe_join(vc, stats, by)
@@ -125,7 +160,6 @@ def histogram_stacked(df: DataFrame, value: str, width: float, stack_by: str) ->
     # The minimum is a single scalar row.
     binned = with_scalars(data, lowest).select(stack_by, (k * F.lit(float(width))).cast("double").alias("bin_center"))
     counts = binned.groupBy(stack_by, "bin_center").agg(F.count(F.lit(1)).alias("count"))
-    from pyspark.sql import Window
     w = (Window.partitionBy("bin_center").orderBy(F.col(stack_by).asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return counts.select(stack_by, "bin_center", F.col("count").cast("bigint"),
@@ -150,15 +184,14 @@ def kernel_density(df: DataFrame, by: str, value: str, points: int = 512,
     """
     vc = value_counts(df, [by], value)
     v = F.col(value)
-    quart = vc.groupBy(by).agg(
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), F.col("__freq")).alias("__q"))
+    quart = exact_quantiles(df, [by], value, [0.25, 0.75], ["__q1", "__q3"]).drop("n")
     moments = (df.where(v.isNotNull()).groupBy(by).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(v).alias("__sd"),
         F.min(v).alias("__min"), F.max(v).alias("__max")))
     stats = null_safe_join(moments, quart, [by])
     stats = stats.where((F.col("n") >= 2) & (F.col("__sd") > 0))
     stats = stats.withColumn("h", silverman_bandwidth(F.col("n"), F.col("__sd"),
-                                                       F.col("__q")[1] - F.col("__q")[0]))
+                                                       F.col("__q3") - F.col("__q1")))
     grid = stats.agg(F.min("__min").alias("g_min"), F.max("__max").alias("g_max"), F.max("h").alias("h_max"))
     grid = grid.select((F.col("g_min") - cut * F.col("h_max")).alias("lo"),
                        ((F.col("g_max") - F.col("g_min") + 2 * cut * F.col("h_max")) / (points - 1)).alias("step"))

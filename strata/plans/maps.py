@@ -77,18 +77,28 @@ def district_centroids(vertices: DataFrame) -> DataFrame:
     Per ring: drop a closing vertex equal to the first, close the ring, take the
     shoelace area and centroid.  Holes weigh negatively.  A district of zero
     area falls back to the mean of its vertices.
+
+    Each vertex is paired with its successor by an equi-join on ``seq + 1``
+    (vertices are numbered 1..n within a ring; a gap fails the job), so a ring
+    of any size is spread over many tasks; only one summary row per ring is
+    needed for the closing edge.
     """
     ring = ["district_id", "polygon", "ring"]
-    order = Window.partitionBy(*ring).orderBy("seq")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    v = vertices.select(*ring, "seq", "lon", "lat", "is_hole",
-                        F.first("lon").over(whole).alias("__lon0"), F.first("lat").over(whole).alias("__lat0"),
-                        F.last("seq").over(whole).alias("__last"), F.count(F.lit(1)).over(whole).alias("__n"))
-    closing = ((F.col("seq") == F.col("__last")) & (F.col("__n") > 1)
-               & (F.col("lon") == F.col("__lon0")) & (F.col("lat") == F.col("__lat0")))
-    v = v.where(~closing)
-    nxt_lon = F.coalesce(F.lead("lon").over(order), F.col("__lon0"))
-    nxt_lat = F.coalesce(F.lead("lat").over(order), F.col("__lat0"))
+    v = vertices.select(*ring, "seq", "lon", "lat", "is_hole")
+    ends = v.groupBy(*ring).agg(
+        F.min_by(F.struct("lon", "lat"), "seq").alias("__first"),
+        F.max_by(F.struct("lon", "lat"), "seq").alias("__lastv"),
+        F.max("seq").alias("__last"), F.min("seq").alias("__min"), F.count(F.lit(1)).alias("__n"))
+    numbered = (F.col("__min") == 1) & (F.col("__last") == F.col("__n"))
+    closes = (F.col("__n") > 1) & (F.col("__lastv.lon") == F.col("__first.lon")) & (F.col("__lastv.lat") == F.col("__first.lat"))
+    ends = ends.select(*ring, F.col("__first.lon").alias("__lon0"), F.col("__first.lat").alias("__lat0"),
+                       F.when(numbered, F.when(closes, F.col("__last") - 1).otherwise(F.col("__last")))
+                       .otherwise(F.raise_error(F.lit("ring vertices must be numbered 1..n"))).alias("__kept"))
+    v = v.join(ends, ring).where(F.col("seq") <= F.col("__kept"))
+    succ = v.select(*ring, (F.col("seq") - 1).alias("seq"), F.col("lon").alias("__slon"), F.col("lat").alias("__slat"))
+    v = v.join(succ, ring + ["seq"], "left")
+    nxt_lon = F.when(F.col("seq") == F.col("__kept"), F.col("__lon0")).otherwise(F.col("__slon"))
+    nxt_lat = F.when(F.col("seq") == F.col("__kept"), F.col("__lat0")).otherwise(F.col("__slat"))
     v = v.select(*ring, "lon", "lat", "is_hole", nxt_lon.alias("__nlon"), nxt_lat.alias("__nlat"))
     cross = F.col("lon") * F.col("__nlat") - F.col("__nlon") * F.col("lat")
     rings = v.groupBy(*ring).agg(

@@ -138,3 +138,21 @@ def test_round_trip_check_detects_a_changed_copy(spark):
     check_same_rows(src, {"same": src.select("*")})
     with pytest.raises(ValueError):
         check_same_rows(src, {"lost_repeat": src.distinct()})
+
+
+def test_exact_quantiles_small_large_and_tied_groups(spark):
+    import numpy as np
+    from strata.operators.distributions import exact_quantiles
+    rng = np.random.default_rng(7)
+    big = rng.normal(size=5000).round(3)
+    rows = [("big", float(x)) for x in big] + [("tiny", v) for v in (1.0, 2.0, 2.0, 10.0, 11.0, 30.0)]
+    rows += [("ties", 5.0)] * 50 + [("ties", 6.0)] * 3 + [("one", 4.0), ("nul", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    # accuracy 1000 makes the 5000-row group take the sketch-bracketed path.
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", probs, [f"q{i}" for i in range(6)], accuracy=1000).collect()}
+    for g in ("big", "tiny", "ties", "one"):
+        xs = np.array([v for k, v in rows if k == g and v is not None])
+        for i, p in enumerate(probs):
+            assert abs(got[g][f"q{i}"] - np.quantile(xs, p)) < 1e-9, (g, p)
+    assert "nul" not in got
