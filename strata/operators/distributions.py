@@ -47,7 +47,7 @@ def value_counts(df: DataFrame, by: list[str] | str, value: str) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, by: list[str] | str, value: str,
-                    probs: list[float], names: list[str], accuracy: int = 100_000) -> DataFrame:
+                    probs: list[float], names: list[str], accuracy: int = 10_000) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group, plus ``n``, without holding a group in one task.
 
     A Greenwald-Khanna sketch per group (``percentile_approx``, merged
@@ -70,31 +70,32 @@ def exact_quantiles(df: DataFrame, by: list[str] | str, value: str,
     j = null_safe_join(data, sketch, by)
     # Small groups (n <= 4 * accuracy) are ranked whole; larger ones have slack for rounding.
     large = F.col("n") > F.lit(4 * accuracy)
-    lo = [F.when(large, F.col("__b")[2 * i]) for i in range(len(probs))]
-    hi = [F.when(large, F.col("__b")[2 * i + 1]) for i in range(len(probs))]
-    below = j.groupBy(*by).agg(*[F.count_if(v < lo[i]).alias(f"__below{i}") for i in range(len(probs))])
-    inside = F.filter(F.array(*[F.when((lo[i].isNull() | (v >= lo[i])) & (hi[i].isNull() | (v <= hi[i])), F.lit(i))
-                                for i in range(len(probs))]), lambda x: x.isNotNull())
-    cands = (j.select(*by, "__v", F.explode(inside).alias("__i"))
-             .groupBy(*by, "__i", "__v").agg(F.count(F.lit(1)).alias("__f")))
-    cum = F.sum("__f").over(Window.partitionBy(*by, "__i").orderBy("__v")
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cands = cands.withColumn("__cum", cum)
-    targets = null_safe_join(sketch.select(*by, "n"), below, by)
-    targets = targets.select(*by, "n", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("__i"), F.lit(float(p)).alias("__p"), F.col(f"__below{i}").alias("__below"))
-        for i, p in enumerate(probs)])))
-    pos = (F.col("n") - 1) * F.col("__p")
-    targets = targets.select(*by, "n", "__i", "__below", F.floor(pos).alias("__r0"), F.ceil(pos).alias("__r1"),
-                             (pos - F.floor(pos)).alias("__frac"))
-    t = null_safe_join(cands, targets, by + ["__i"])
-    reach = F.col("__below") + F.col("__cum")
-    picked = t.groupBy(*by, "__i").agg(
-        F.min(F.when(reach > F.col("__r0"), v)).alias("__v0"), F.min(F.when(reach > F.col("__r1"), v)).alias("__v1"),
+    entries = []
+    for i in range(len(probs)):
+        lo = F.when(large, F.col("__b")[2 * i])
+        hi = F.when(large, F.col("__b")[2 * i + 1])
+        below = lo.isNotNull() & (v < lo)
+        inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+        # A row below the bracket is counted under a NULL value, which sorts first.
+        entries.append(F.when(below | inside, F.struct(F.lit(i).alias("i"),
+                                                       F.when(inside, v).alias("v"))))
+    cands = (j.select(*by, "n", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("__e"))
+             .groupBy(*by, "n", F.col("__e.i").alias("__i"), F.col("__e.v").alias("__v"))
+             .agg(F.count(F.lit(1)).alias("__f")))
+    reach = F.sum("__f").over(Window.partitionBy(*by, "__i").orderBy(F.col("__v").asc_nulls_first())
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    p_of = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("__i") + 1)
+    pos = (F.col("n") - 1) * p_of
+    t = cands.select(*by, "n", "__i", "__v", reach.alias("__reach"), F.floor(pos).alias("__r0"),
+                     F.ceil(pos).alias("__r1"), (pos - F.floor(pos)).alias("__frac"))
+    picked = t.groupBy(*by, "n", "__i").agg(
+        F.min(F.when(F.col("__v").isNotNull() & (F.col("__reach") > F.col("__r0")), v)).alias("__v0"),
+        F.min(F.when(F.col("__v").isNotNull() & (F.col("__reach") > F.col("__r1")), v)).alias("__v1"),
         F.first("__frac").alias("__frac"))
     q = F.col("__v0") + F.col("__frac") * (F.col("__v1") - F.col("__v0"))
-    wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("__i") == i, q)).alias(nm) for i, nm in enumerate(names)])
-    return null_safe_join(sketch.select(*by, "n"), wide, by).select(*by, "n", *names)
+    return (picked.groupBy(*by, "n").agg(*[F.max(F.when(F.col("__i") == i, q)).alias(nm)
+                                           for i, nm in enumerate(names)])
+            .select(*by, F.col("n").cast("bigint").alias("n"), *names))
 
 
 def boxplot_stats(df: DataFrame, by: list[str] | str, value: str) -> DataFrame:
