@@ -8,8 +8,6 @@ from that one cleaned base, and ``run_roster_etl`` publishes them together.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -52,20 +52,25 @@ def check_unique_names(names: Iterable[str]) -> list[str]:
 
 
 def publish_reports(reports: list[tuple[str, DataFrame]], store: str,
-                    base: DataFrame | None = None, fmt: str = "parquet") -> dict[str, str]:
+                    base: DataFrame | None = None, fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
     """Write many reports derived from one base table, each under its own name.
 
     The shared ``base`` is persisted for the length of the publish so the
     reports are computed from one read of the input rather than one read each;
-    blocks lost with an executor are recomputed from the lineage.  Duplicate
-    target names are rejected before anything is written, so no report can
-    silently overwrite another.
+    blocks lost with an executor are recomputed from the lineage.  Up to
+    ``parallel`` writes are submitted at once, so small reports share the
+    cluster instead of queueing.  Duplicate target names are rejected before
+    anything is written, so no report can silently overwrite another.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     check_unique_names(name for name, _ in reports)
     if base is not None:
         base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {name: write_collection(df, store, name, fmt) for name, df in reports}
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(write_collection, df, store, name, fmt) for name, df in reports}
+            return {name: f.result() for name, f in futures.items()}
     finally:
         if base is not None:
             base.unpersist()
