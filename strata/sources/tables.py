@@ -17,28 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of ``<data_dir>/<name>.parquet``, spread over the cluster when it would not be."""
+    """Lazy scan of ``<data_dir>/<name>.parquet`` (a scan of only a few splits is spread first)."""
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are task slots.
+def spread(df: DataFrame, max_splits: int = 16) -> DataFrame:
+    """Spread a scan that comes in only a handful of splits over the task slots.
 
-    A file stored as one row group is read by one task; heavy per-row work on
-    it (tokenising, parsing) would then run on one core.  Large inputs already
-    have many more splits than slots and are returned unchanged.
+    A file stored as one row group is read by one task, and heavy per-row
+    work on it (tokenising, parsing) would then run on one core.  Only scans of
+    at most ``max_splits`` splits (a few hundred megabytes at most) are
+    round-robin repartitioned; larger inputs already have enough splits and are
+    returned unchanged, so a big table is never shuffled just to be read.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    splits = df.rdd.getNumPartitions()
+    if splits < slots and splits <= max_splits:
+        return df.repartition(min(slots, max_splits * 8))
     return df
-
-
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw feed with every column as text, as a delivered CSV export would be.
-
-    Columns that the storage typed are cast back to text so downstream parsing
-    sees exactly what a text feed carries.
-    """
-    df = read_table(spark, data_dir, name)
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
