@@ -186,9 +186,14 @@ def kernel_density(df: DataFrame, by: str, value: str, points: int = 512,
     vc = value_counts(df, [by], value)
     v = F.col(value)
     quart = exact_quantiles(df, [by], value, [0.25, 0.75], ["__q1", "__q3"]).drop("n")
-    moments = (df.where(v.isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(v).alias("__sd"),
-        F.min(v).alias("__min"), F.max(v).alias("__max")))
+    # Moments from the (value, frequency) table: a mean first, then squared deviations from it.
+    first = vc.groupBy(by).agg(F.sum("__freq").alias("n"), (F.sum(F.col("__freq") * v) / F.sum("__freq")).alias("__mean"),
+                               F.min(v).alias("__min"), F.max(v).alias("__max"))
+    spread_ = (null_safe_join(vc, first.select(by, "__mean"), [by]).groupBy(by)
+               .agg(F.sum(F.col("__freq") * F.pow(v - F.col("__mean"), 2)).alias("__ss")))
+    moments = null_safe_join(first, spread_, [by]).select(
+        by, F.col("n"), F.when(F.col("n") > 1, F.sqrt(F.col("__ss") / (F.col("n") - 1))).alias("__sd"),
+        "__min", "__max")
     stats = null_safe_join(moments, quart, [by])
     stats = stats.where((F.col("n") >= 2) & (F.col("__sd") > 0))
     stats = stats.withColumn("h", silverman_bandwidth(F.col("n"), F.col("__sd"),
