@@ -52,8 +52,12 @@ def page_rank(edges: DataFrame, iterations: int = 10, reset: float = 0.15, dampi
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each vertex with the smallest vertex id of its undirected component.
 
-    Labels travel along edges in both directions and each vertex keeps the
-    minimum it has seen, until a round changes no label.
+    Each round every vertex takes the smallest label among itself and its
+    neighbours, then jumps to the label of its label (pointer jumping), so
+    labels travel along chains in doubling strides and the number of rounds
+    grows with the logarithm of the component diameter rather than with it.
+    Labels are always ids of vertices in the same component, so the fixed
+    point is the component minimum.
     """
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
@@ -63,12 +67,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         seen = (und.join(labels, und["b"] == labels["vertex"])
                 .groupBy(F.col("a").alias("vertex")).agg(F.min("component").alias("__m")))
-        nxt = labels.join(seen, "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("__m", "component")).alias("component"),
-            (F.coalesce(F.col("__m") < F.col("component"), F.lit(False))).alias("__changed"))
+        step = labels.join(seen, "vertex", "left").select(
+            "vertex", F.least("component", F.coalesce("__m", "component")).alias("component"))
+        hop = step.select(F.col("vertex").alias("component"), F.col("component").alias("__hop"))
+        nxt = step.join(hop, "component", "left").select(
+            "vertex", F.least("component", F.coalesce("__hop", "component")).alias("component"))
         nxt = _checkpoint(nxt)
-        changed = nxt.where("__changed").limit(1).count()
-        labels = nxt.drop("__changed")
+        changed = (nxt.join(labels.withColumnRenamed("component", "__old"), "vertex")
+                   .where(F.col("component") != F.col("__old")).limit(1).count())
+        labels = nxt
         if not changed:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -156,3 +156,15 @@ def test_exact_quantiles_small_large_and_tied_groups(spark):
         for i, p in enumerate(probs):
             assert abs(got[g][f"q{i}"] - np.quantile(xs, p)) < 1e-9, (g, p)
     assert "nul" not in got
+
+
+def test_connected_components_on_a_scrambled_chain(spark):
+    from strata.operators.graphs import connected_components
+    # Invented graph: a 12-vertex chain in scrambled id order, a cycle, and a pair.
+    order = [107, 103, 111, 101, 109, 105, 112, 102, 110, 104, 108, 106]
+    chain = list(zip(order, order[1:]))
+    edges = chain + [(1, 2), (2, 3), (3, 1), (50, 60)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint").withColumn("weight", F.lit(1.0))
+    got = {r.vertex: r.component for r in connected_components(df).collect()}
+    assert all(got[v] == 101 for v in order)
+    assert got[1] == got[2] == got[3] == 1 and got[50] == got[60] == 50
