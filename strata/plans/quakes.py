@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import parse_ddmmyyyy, parse_decimal
 from strata.operators import distributions as dist
+from strata.operators.ranking import rank_by_value
 from strata.plans.common import default_store, scratch
 from strata.sources.collections import (CSV_NULL_MARKER, read_collection, write_collection,
                                        write_partitioned)
@@ -234,6 +235,19 @@ def quake_feed_validation(raw: DataFrame, quarantine_path: str | None = None) ->
     return stacked.select("r.rule", "r.violations")
 
 
+def quake_network_shares(raw: DataFrame) -> DataFrame:
+    """Rows per reporting network (``source``) with their percent of the whole feed and rank.
+
+    One grouped count (combined map-side, so a network carrying a large part
+    of the feed costs one row per task) and a single-row total.
+    """
+    counts = raw.groupBy("source").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    total = raw.agg(F.count(F.lit(1)).alias("__total"))
+    shares = with_scalars(counts, total).select(
+        "source", "rows", F.bround(F.lit(100.0) * F.col("rows") / F.col("__total"), 2).alias("share"))
+    return rank_by_value(shares, "rows").select("source", "rows", "share", "rank")
+
+
 # ---------------------------------------------------------------- recent feed
 
 def align_recent_quakes(recent: DataFrame) -> DataFrame:
@@ -449,6 +463,10 @@ def quake_feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  os.path.join(default_store(spark, data_dir), "quake_quarantine"))
 
 
+def quake_network_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quake_network_shares(read_quake_feed(spark, data_dir))
+
+
 def align_recent_quakes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_recent_quakes(read_text_table(spark, data_dir, "recent_quakes"))
 
@@ -588,3 +606,9 @@ SELECT * FROM ({CLEAN_QUAKES_SQL}) c WHERE id IS NOT NULL
 EXCEPT
 SELECT date, latitude, longitude, type, depth, magnitude, magnitude_type, id, year FROM ({QUAKE_UPSERT_BY_ID_SQL}) u
 """
+
+QUAKE_NETWORK_SHARES_SQL = """
+SELECT source, rows, round_even(100.0 * rows / sum(rows) OVER (), 2) AS share,
+       CAST(rank() OVER (ORDER BY rows DESC) AS INTEGER) AS rank
+FROM (SELECT source, count(*) AS rows FROM quake_feed GROUP BY source)
+"""
