@@ -49,36 +49,42 @@ def page_rank(edges: DataFrame, iterations: int = 10, reset: float = 0.15, dampi
     return ranks
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """Link neighbours of each vertex to its smallest neighbour instead.
+
+    A large star moves the neighbours above the vertex, a small star those below it and
+    the vertex itself.  ``links`` are ``(a, b)`` with ``a > b``, and so is the result.
+    """
+    if large:
+        links = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = links.groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("v"), F.least("a", "m").alias("m"))
+    moved = links.join(least, links["a"] == least["v"])
+    if large:
+        moved = moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        moved = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select(F.col("v"), "m"))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its undirected component.
 
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to the label of its label (pointer jumping), so
-    labels travel along chains in doubling strides and the number of rounds
-    grows with the logarithm of the component diameter rather than with it.
-    Labels are always ids of vertices in the same component, so the fixed
-    point is the component minimum.
+    Alternates large and small stars until every component is one star round
+    its smallest vertex.  The links never grow in number, and long chains
+    shrink geometrically, so the rounds follow the logarithm of the size.
     """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    und = _checkpoint(und)
-    labels = _checkpoint(vertices_of(edges).select("vertex", F.col("vertex").alias("component")))
-    for _ in range(max_rounds):
-        seen = (und.join(labels, und["b"] == labels["vertex"])
-                .groupBy(F.col("a").alias("vertex")).agg(F.min("component").alias("__m")))
-        step = labels.join(seen, "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("__m", "component")).alias("component"))
-        hop = step.select(F.col("vertex").alias("component"), F.col("component").alias("__hop"))
-        nxt = step.join(hop, "component", "left").select(
-            "vertex", F.least("component", F.coalesce("__hop", "component")).alias("component"))
-        nxt = _checkpoint(nxt)
-        changed = (nxt.join(labels.withColumnRenamed("component", "__old"), "vertex")
-                   .where(F.col("component") != F.col("__old")).limit(1).count())
-        labels = nxt
-        if not changed:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = _checkpoint(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    before = None
+    while True:
+        mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == before:
+            break
+        before, links = mark, _checkpoint(_star(_star(links, True), False))
+    vertices = vertices_of(edges).where(F.col("vertex").isNotNull())
+    return vertices.join(links, vertices["vertex"] == links["a"], "left").select(
+        "vertex", F.coalesce("b", "vertex").alias("component"))
 
 
 def shortest_paths(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:

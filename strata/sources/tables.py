@@ -17,37 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of ``<data_dir>/<name>.parquet`` (a large file in a handful of splits is spread first)."""
-    path = table_path(data_dir, name)
-    return spread(spark.read.parquet(path), stored_bytes(spark, path))
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (one metadata call to the file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread(df: DataFrame, size_bytes: int | None = None, max_splits: int = 16,
-           min_bytes: int = 2 << 20) -> DataFrame:
-    """Spread a scan that comes in only a handful of splits over the task slots.
-
-    A file stored as one row group is read by one task, and heavy per-row
-    work on it (tokenising, parsing) would then run on one core.  Only scans of
-    at most ``max_splits`` splits are round-robin repartitioned, and only when
-    they hold at least ``min_bytes`` (below that, the shuffle costs more than
-    the parallel parsing saves).  Larger inputs already have enough splits and
-    are returned unchanged, so a big table is never shuffled just to be read.
-    """
-    if size_bytes is not None and size_bytes < min_bytes:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < slots and splits <= max_splits:
-        return df.repartition(min(slots, max_splits * 8))
-    return df
+    """Lazy scan of ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
