@@ -113,9 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     bits = items.select(F.pmod("window", F.lit(SKETCH_BITS)).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()  # at most SKETCH_BITS
     sketch = np.zeros(SKETCH_BITS, np.uint8)
     sketch[bits] = 1
-    found = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(
-        template_windows(np.packbits(sketch, bitorder="little"))(F.col("text"))).alias("w"))
-        .select("doc_id", "text_key", "w.*"))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), template_windows(np.packbits(sketch, bitorder="little"))(F.col("text")).alias("w"))
+    found = found.select("doc_id", "text_key", F.explode("w").alias("w")).select("doc_id", "text_key", "w.*")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")), lambda p: p["i"] != 0)
     # One group per place where an item may begin in a document: its placeholders must agree with each other.
     begun = (found.join(items, "window")

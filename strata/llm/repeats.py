@@ -73,7 +73,7 @@ def chunk_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 def text_segments(column: pa.Array) -> pa.Array:
     """The segments of each text, places in bytes."""
     parts, counts = [], [np.zeros(1, np.int64)]
-    for _, _, data, offsets in texts.chunks(column):
+    for _, _, data, offsets in texts.chunks(column, 1 << 18):
         anchors, segments, starts, windows = chunk_segments(data, offsets)
         row = np.searchsorted(offsets, starts, "right") - 1
         parts.append((anchors.view(np.int64), segments.view(np.int64), (starts - offsets[row]).astype(np.int32), windows.astype(np.int32)))
@@ -237,7 +237,9 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     key = F.unhex(F.md5(F.col(text)))
-    rows = docs.select(F.col("doc_id").alias("id"), key.alias("key"), F.explode(text_segments(text)).alias("s")).select("id", "key", "s.*").checkpoint()
+    # The text is dropped before its segments become rows.
+    rows = docs.select(F.col("doc_id").alias("id"), key.alias("key"), text_segments(text).alias("s"))
+    rows = rows.select("id", "key", F.explode("s").alias("s")).select("id", "key", "s.*").checkpoint()
     counted = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "id", "at", "windows")).alias("one"))
     counted = counted.select("anchor", "segment", "copies", "one.*").checkpoint()
     everywhere = rows.join(counted.where("copies > 1").select("anchor", "segment"), ["anchor", "segment"], "left_semi").select("key", "at", "windows")
@@ -247,7 +249,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     source = docs.where(possible(wanted, "key")(key)).select(F.col("doc_id").alias("__id"), key.alias("__key"), F.col(text).alias("__text"))
     runs = F.transform("runs", lambda r: F.struct(r["at"].alias("at"), r["windows"].alias("windows")))
     contents = (wanted.join(source, (F.col("key") == F.col("__key")) & F.col("id").eqNullSafe(F.col("__id")))
-                .select("key", F.explode(F.arrays_zip("runs", cut_out("__text", runs).alias("content"))).alias("r"))
+                .select("key", F.arrays_zip("runs", cut_out("__text", runs).alias("content")).alias("r")).select("key", F.explode("r").alias("r"))
                 .select("key", "r.runs.*", "r.content").dropDuplicates(["key", "at"]))
     partly = contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_segments, "key binary, at int, windows int")
     found = everywhere.union(partly).groupBy("key").agg(F.collect_set(F.struct("at", "windows")).alias("__runs")).checkpoint()
