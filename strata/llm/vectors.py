@@ -93,12 +93,26 @@ class Tree:
         return begin[nodes], np.diff(begin, append=len(below))[nodes]
 
 
+def near_nodes(a: np.ndarray, ra: np.ndarray, b: np.ndarray, rb: np.ndarray, limit: float, strip: int = 128) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of nodes that may have points within ``limit``, a few rows of the distance matrix at a time."""
+    a, b, found = a.astype(np.float32), b.astype(np.float32).T.copy(), []
+    ra, rb = (ra + limit + 1e-3).astype(np.float32), rb.astype(np.float32)
+    for start in range(0, len(a), strip):
+        reach = ra[start:start + strip, None] + rb[None, :]
+        reach *= reach
+        reach *= np.float32(0.5)
+        reach += a[start:start + strip] @ b  # of unit vectors: distance squared is 2 - 2 * dot
+        p, q = np.nonzero(reach >= 1)
+        found.append((p + start, q))
+    p, q = zip(*found, strict=True)
+    return np.concatenate(p), np.concatenate(q)
+
+
 def close_pairs(left: Tree, right: Tree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of all pairs of points with at least that cosine, by walking both trees from the top."""
     limit, last = np.sqrt(2 - 2 * cosine), len(RADII)
     (a, ra, _), (b, rb, _) = left.levels[0], right.levels[0]
-    apart = np.sqrt(np.maximum(2 - 2 * (left.points[a].astype(np.float32) @ right.points[b].astype(np.float32).T), 0))
-    todo = [(0, *np.nonzero(apart <= ra[:, None] + rb[None, :] + limit + 1e-3))]
+    todo = [(0, *near_nodes(left.points[a], ra, right.points[b], rb, limit))]
     while todo:
         level, p, q = todo.pop()
         if level == last:
