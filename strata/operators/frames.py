@@ -15,9 +15,6 @@ from pyspark.sql.types import StructType
 from strata.operators.distributions import null_safe_join
 from strata.operators.scalars import with_scalars
 
-# Largest table joined to every row of another without a size check.
-CROSS_JOIN_ROW_LIMIT = 100_000
-
 
 # ---------------------------------------------------------------- readers
 
@@ -187,14 +184,6 @@ def left_enrich(left: DataFrame, right: DataFrame, keys: list[str], null_keys_ma
     return null_safe_join(left, right, keys, "left") if null_keys_match else left.join(right, keys, "left")
 
 
-def cross_join(big: DataFrame, small: DataFrame, limit: int = CROSS_JOIN_ROW_LIMIT) -> DataFrame:
-    """Pair every row of ``big`` with every row of a small table whose size is checked first."""
-    n = small.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"the small side has more than {limit} rows")
-    return big.crossJoin(F.broadcast(small))
-
-
 # ---------------------------------------------------------------- aggregates
 
 def count_by(df: DataFrame, keys: list[str], keep_null: bool = True) -> DataFrame:

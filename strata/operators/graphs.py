@@ -6,7 +6,7 @@ reachable pair); messages to a hot vertex (an account followed from
 everywhere) are summed or minimised with map-side partial aggregation, so no
 task ever holds a whole neighbourhood.  Loop state is checkpointed to the
 session's reliable checkpoint folder every few rounds to cut the lineage, and
-loops that must converge raise when they do not within their round limit.
+loops that must converge run until nothing changes.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "vertex", F.coalesce("b", "vertex").alias("component"))
 
 
-def shortest_paths(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source) -> DataFrame:
     """Least total weight of a directed path from ``source`` to every vertex (NULL when unreachable).
 
     Frontier relaxation: only vertices whose distance improved send new
@@ -98,7 +98,7 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFr
                                  .cast("double").alias("distance"))
     dist = _checkpoint(dist)
     frontier = dist.where(F.col("distance").isNotNull())
-    for _ in range(max_rounds):
+    while True:
         cand = (frontier.join(e, frontier["vertex"] == e["src"])
                 .groupBy(F.col("dst").alias("vertex")).agg(F.min(F.col("distance") + F.col("w")).alias("__d")))
         improved = (cand.join(dist, "vertex")
@@ -110,7 +110,6 @@ def shortest_paths(edges: DataFrame, source, max_rounds: int = 10_000) -> DataFr
         dist = _checkpoint(dist.join(improved.withColumnRenamed("distance", "__new"), "vertex", "left")
                            .select("vertex", F.coalesce("__new", "distance").alias("distance")))
         frontier = improved
-    raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         "vertex", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) pairs joined by a directed path of one or more edges.
 
     Semi-naive evaluation: each round extends only the pairs found in the
@@ -153,7 +152,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     closure = e
     delta = e
     step = e.select(F.col("src").alias("__mid"), F.col("dst").alias("__to"))
-    for _ in range(max_rounds):
+    while True:
         new = (delta.join(step, delta["dst"] == step["__mid"])
                .select("src", F.col("__to").alias("dst")).distinct()
                .join(closure, ["src", "dst"], "left_anti"))
@@ -162,7 +161,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             return closure
         closure = _checkpoint(closure.union(new))
         delta = new
-    raise RuntimeError(f"transitive closure did not reach a fixed point in {max_rounds} rounds")
 
 
 def neighbor_aggregate(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.operators.frames import with_ordinal
 from strata.operators.timeseries import asof_last, gap_sessions
 from strata.plans.common import scratch
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
 from strata.streaming import clickstream as streams
 
 SESSION_GAP_SECONDS = 10
@@ -49,26 +49,23 @@ def closable_sessions(views: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS
 def url_recommendations(views: DataFrame, k: int = 5, seed: int = 42, rank: int = 10) -> DataFrame:
     """Five pages per user from implicit view counts with alternating least squares.
 
-    Users keep their ids (checked to fit ALS's integer ids).  Urls get dense
-    integer ids from a distributed ordinal over the distinct urls, so no list
-    of urls ever passes through the driver; ``recommendForAllUsers`` scores
+    Users and urls get dense integer ids from distributed ordinals, so ids of
+    any size work and no list ever passes through the driver; ``recommendForAllUsers`` scores
     users against items block by block inside Spark.
     """
     from pyspark.ml.recommendation import ALS
 
     counts = views.groupBy("user_id", "url").agg(F.count(F.lit(1)).cast("float").alias("views"))
-    bounds = counts.agg(F.min("user_id"), F.max("user_id")).first()
-    if bounds[0] is not None and (bounds[0] < 0 or bounds[1] > 2**31 - 1):
-        raise ValueError("user ids must fit in 32 bits for the recommender")
+    users = with_ordinal(counts.select("user_id").where("user_id IS NOT NULL").distinct(), [F.col("user_id")], "user").select(
+        "user_id", (F.col("user") - 1).cast("int").alias("user"))
     items = with_ordinal(counts.select("url").distinct(), [F.col("url")], "item").select(
         "url", (F.col("item") - 1).cast("int").alias("item"))
-    data = counts.join(items, "url").select(F.col("user_id").cast("int").alias("user"), "item", "views")
+    data = counts.join(items, "url").join(users, "user_id").select("user", "item", "views")
     als = ALS(userCol="user", itemCol="item", ratingCol="views", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(data)
     recs = model.recommendForAllUsers(k)
-    exploded = recs.select(F.col("user").cast("bigint").alias("user_id"),
-                           F.posexplode("recommendations").alias("pos", "r"))
+    exploded = recs.select("user", F.posexplode("recommendations").alias("pos", "r")).join(users, "user")
     return (exploded.select("user_id", (F.col("pos") + 1).cast("int").alias("position"),
                             F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
             .join(items, "item").select("user_id", "position", "url", "score"))
@@ -97,7 +94,7 @@ def url_recommendations_job(spark, data_dir):
 
 
 def _stream(spark, data_dir):
-    return streams.page_view_stream(spark, data_dir)
+    return streams.page_view_stream(spark, table_path(data_dir, "page_views"))
 
 
 def stream_ingest_page_views_job(spark, data_dir):

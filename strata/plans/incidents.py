@@ -119,7 +119,7 @@ def incident_race_threat_test(incidents: DataFrame) -> DataFrame:
     # ``totals`` is a single scalar row.
     j = with_scalars(cells.join(rows, "race").join(cols, "threat_level"), totals)
     return (j.groupBy("n", "nr", "nc")
-            .agg(F.sum(F.col("o") * F.col("o") * F.col("n") / (F.col("r") * F.col("c"))).alias("s"))
+            .agg(F.sum((F.col("o") / F.col("r")) * (F.col("o") / F.col("c")) * F.col("n")).alias("s"))
             .select((F.col("s") - F.col("n")).alias("statistic"),
                     ((F.col("nr") - 1) * (F.col("nc") - 1)).cast("int").alias("degrees_of_freedom"),
                     F.col("n").cast("bigint")))

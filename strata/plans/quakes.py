@@ -24,14 +24,6 @@ from strata.sources.collections import (CSV_NULL_MARKER, read_collection, write_
 from strata.sources.tables import read_table, read_text_table
 from strata.operators.scalars import with_scalars
 
-# Feed columns the reports never use.
-UNUSED_FEED_COLUMNS = [
-    "time", "depth_error", "depth_seismic_stations", "magnitude_error",
-    "magnitude_seismic_stations", "azimuthal_gap", "horizontal_distance",
-    "horizontal_error", "root_mean_square", "source", "location_source",
-    "magnitude_source", "status",
-]
-
 CLEAN_COLUMNS = ["date", "latitude", "longitude", "type", "depth", "magnitude",
                  "magnitude_type", "id", "year"]
 
@@ -197,8 +189,16 @@ def smooth_magnitude_trend(quakes: DataFrame, points: int = 80, span: float = 0.
 
 
 def stratified_quake_sample(quakes: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (so per type too), seeded."""
-    return quakes.where(F.rand(seed) < F.lit(fraction))
+    """Each row kept with probability ``fraction`` (so per type too) by a seeded hash of its values.
+
+    The choice doesn't depend on files, partitions or the cluster; copies of a row are numbered
+    and chosen independently of each other.
+    """
+    columns = [F.col(c) for c in quakes.columns]
+    copies = quakes.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    numbered = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "__copy", *columns), F.lit(1_000_000_000))
+    return numbered.where(draw < F.lit(fraction * 1_000_000_000)).select(*columns)
 
 
 def quake_feed_validation(raw: DataFrame, quarantine_path: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import format_dmy, parse_decimal, parse_dmy, parse_mdy
 from strata.operators.ranking import rank_by_value
+from strata.operators.distributions import null_safe_join
+from strata.operators.scalars import with_scalars
 from strata.plans.common import default_store, scratch
 from strata.sources.collections import (export_report_csv, publish_reports, read_collection,
                                        read_report_csv)
@@ -157,16 +159,14 @@ def roster_ages(roster: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
 def campus_activity_grid(roster: DataFrame) -> DataFrame:
     """Students for every (campus, activity) pair, zero where none.
 
-    A pivot builds the campus x activity contingency table (the activity values
-    are a short categorical list) and an unpivot turns it back into rows, so
-    the empty cells appear without pairing the two dimension tables.
+    The roster is counted once; the pairs are built from the distinct values in
+    the counts, one array of activities beside each campus.
     """
-    wide = roster.groupBy("campus").pivot("activite").count()
-    activities = [c for c in wide.columns if c != "campus"]
-    if not activities:
-        return roster.select("campus", "activite", F.lit(0).cast("bigint").alias("students")).limit(0)
-    long = wide.unpivot(["campus"], activities, "activite", "students")
-    return long.select("campus", "activite", F.coalesce("students", F.lit(0)).cast("bigint").alias("students"))
+    cells = roster.groupBy("campus", "activite").agg(F.count(F.lit(1)).alias("students"))
+    activities = cells.agg(F.collect_set(F.struct("activite")).alias("__activities"))
+    pairs = with_scalars(cells.select("campus").distinct(), activities).select("campus", F.explode("__activities").alias("a")).select("campus", "a.activite")
+    return (null_safe_join(pairs, cells, ["campus", "activite"], "left")
+            .select("campus", "activite", F.coalesce("students", F.lit(0)).cast("bigint").alias("students")))
 
 
 def roster_row_digests(raw: DataFrame) -> DataFrame:

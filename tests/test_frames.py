@@ -47,12 +47,6 @@ def test_explode_parallel_modes(spark):
     assert frames.explode_parallel(df, ["x", "y"], "product").count() == 4
 
 
-def test_cross_join_checks_size(spark):
-    with pytest.raises(ValueError):
-        frames.cross_join(spark.range(3), spark.range(20), limit=10)
-    assert frames.cross_join(spark.range(3), spark.range(4), limit=10).count() == 12
-
-
 def test_central_stats_and_shares(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 7.0), ("b", 3.0), ("b", None)],
                                "g string, v double")
