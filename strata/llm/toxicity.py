@@ -89,14 +89,21 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(prior / (1 - prior))))
     seen, in_pos = np.unique(np.concatenate(positive), return_counts=True)
 
-    def sparse(rows: list[np.ndarray], kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(rows, places in kept)`` of the items that are in kept."""
-        row, item = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
-        at = np.searchsorted(kept, item).clip(max=max(len(kept) - 1, 0))
-        known = kept[at] == item if len(kept) else np.zeros(len(item), bool)
-        return row[known], at[known]
-
-    in_unl = np.bincount(sparse(unlabelled, seen)[1], minlength=len(seen))
+    def places(rows: list[np.ndarray], kept: np.ndarray, texts_at_once: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(rows, places in kept)`` of the items that are in kept, some texts at a time."""
+        for start in range(0, len(rows) if len(kept) else 0, texts_at_once):
+            part = rows[start:start + texts_at_once]
+            row, item = np.repeat(np.arange(start, start + len(part)), [len(r) for r in part]), np.concatenate(part)
+            at = np.searchsorted(kept, item).clip(max=len(kept) - 1)
+            known = kept[at] == item
+            yield row[known], at[known]
+
+    def sparse(rows: list[np.ndarray], kept: np.ndarray) -> list[np.ndarray]:
+        return [np.concatenate(x) for x in zip((np.empty(0, np.int64),) * 2, *places(rows, kept), strict=True)]
+
+    in_unl = np.zeros(len(seen), np.int64)
+    for _, at in places(unlabelled, seen):
+        np.add.at(in_unl, at, 1)
     pooled = (in_pos + in_unl) / (n_pos + n_unl)
     error = np.sqrt(pooled * (1 - pooled) * (1 / n_pos + 1 / n_unl)) + 1e-12
     kept = seen[in_pos / n_pos - in_unl / n_unl > evidence * error]
@@ -141,7 +148,7 @@ def train_toxicity_model(docs: DataFrame, confirmed: DataFrame, prior: float, ma
     sets = {}
     for kind, df in rows.items():
         found = df.dropDuplicates(["text"]).select(_item_sets("text").alias("f")).toArrow()["f"]
-        sets[kind] = [np.asarray(x.values, np.int64) for x in found if x.values is not None]
+        sets[kind] = [x.values.to_numpy() for x in found if x.values is not None]
     return fit_positive_unlabelled(sets["positive"], sets["unlabelled"], prior)
 
 
