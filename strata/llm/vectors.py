@@ -83,7 +83,8 @@ class Tree:
         self.points, self.levels = points, []
         for parent in [*parents, np.arange(len(points))]:
             nodes, first = np.unique(parent, return_index=True)  # the rows of a node follow each other
-            far = np.linalg.norm(points - points[parent], axis=1)
+            far, below = np.zeros(len(points)), np.flatnonzero(parent != np.arange(len(points)))
+            far[below] = np.linalg.norm(points[below] - points[parent[below]], axis=1)
             self.levels.append((nodes, np.maximum.reduceat(far, first), first))
 
     def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +95,15 @@ class Tree:
 
 
 def near_nodes(a: np.ndarray, ra: np.ndarray, b: np.ndarray, rb: np.ndarray, limit: float, strip: int = 128) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of nodes that may have points within ``limit``, a few rows of the distance matrix at a time."""
-    a, b, found = a.astype(np.float32), b.astype(np.float32).T.copy(), []
-    ra, rb = (ra + limit + 1e-3).astype(np.float32), rb.astype(np.float32)
-    for start in range(0, len(a), strip):
-        reach = ra[start:start + strip, None] + rb[None, :]
-        reach *= reach
-        reach *= np.float32(0.5)
-        reach += a[start:start + strip] @ b  # of unit vectors: distance squared is 2 - 2 * dot
-        p, q = np.nonzero(reach >= 1)
-        found.append((p + start, q))
-    p, q = zip(*found, strict=True)
-    return np.concatenate(p), np.concatenate(q)
+    """All pairs of nodes that may have points within ``limit``, a few rows of the distance matrix at a time.
+
+    For unit vectors, distance <= r + s means dot + r * s + (r * r / 2 - 1) + s * s / 2 >= 0: one matrix product.
+    """
+    ra = ra + limit + 1e-3
+    a = np.column_stack([a, ra, ra * ra / 2 - 1, np.ones(len(a))]).astype(np.float32)
+    b = np.column_stack([b, rb, np.ones(len(b)), rb * rb / 2]).astype(np.float32).T.copy()
+    found = [np.flatnonzero(a[start:start + strip] @ b >= 0) + start * b.shape[1] for start in range(0, len(a), strip)]
+    return np.divmod(np.concatenate(found), b.shape[1])
 
 
 def close_pairs(left: Tree, right: Tree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
