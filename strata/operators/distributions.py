@@ -225,12 +225,13 @@ def local_linear_smooth(df: DataFrame, by: str, x: str, y: str, points: int = 80
                         span: float = 0.25) -> DataFrame:
     """Tricube-weighted local linear fit of ``y`` on ``x`` per group, on a grid.
 
-    The bandwidth is ``span`` times the group's x-range.  Each (x, y) pair only
-    reaches grid points within one bandwidth, so it is expanded to a bounded
-    run of points; the fit at each point comes from five weighted sums.
+    The bandwidth is ``span`` times the group's x-range.  Rows are first summed
+    per distinct x; each of these only reaches grid points within one bandwidth, so it is
+    expanded to a bounded run of points; the fit at each point comes from five weighted sums.
     """
-    data = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(by, x, y)
-    rng = data.groupBy(by).agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"), F.count(F.lit(1)).alias("n"))
+    data = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+            .groupBy(by, x).agg(F.count(F.lit(1)).alias("__n"), F.sum(y).alias("__y")))
+    rng = data.groupBy(by).agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"))
     rng = rng.where(F.col("__hi") > F.col("__lo"))
     rng = rng.withColumn("__step", (F.col("__hi") - F.col("__lo")) / (points - 1)) \
              .withColumn("__bw", F.lit(span) * (F.col("__hi") - F.col("__lo")))
@@ -238,16 +239,16 @@ def local_linear_smooth(df: DataFrame, by: str, x: str, y: str, points: int = 80
     xv = F.col(x)
     first = F.greatest(F.lit(1), (F.ceil((xv - F.col("__bw") - F.col("__lo")) / F.col("__step")) + 1).cast("int"))
     last = F.least(F.lit(points), (F.floor((xv + F.col("__bw") - F.col("__lo")) / F.col("__step")) + 1).cast("int"))
-    e = j.where(first <= last).select(by, x, y, "__lo", "__step", "__bw",
+    e = j.where(first <= last).select(by, x, "__n", "__y", "__lo", "__step", "__bw",
                                       F.explode(F.sequence(first, last)).alias("point"))
     gx = F.col("__lo") + (F.col("point") - 1) * F.col("__step")
-    u = xv - gx
+    u, n = xv - gx, F.col("__n")
     r = F.abs(u) / F.col("__bw")
     w = F.when(r < 1, F.pow(1 - F.pow(r, 3), 3)).otherwise(0.0)
     sums = e.groupBy(by, "point").agg(
-        F.sum(w).alias("s0"), F.sum(w * u).alias("s1"), F.sum(w * u * u).alias("s2"),
-        F.sum(w * F.col(y)).alias("t0"), F.sum(w * u * F.col(y)).alias("t1"),
-        F.count_if(w > 0).alias("support"), F.first("__lo").alias("__lo"), F.first("__step").alias("__step"))
+        F.sum(w * n).alias("s0"), F.sum(w * u * n).alias("s1"), F.sum(w * u * u * n).alias("s2"),
+        F.sum(w * F.col("__y")).alias("t0"), F.sum(w * u * F.col("__y")).alias("t1"),
+        F.sum(F.when(w > 0, n).otherwise(0)).alias("support"), F.first("__lo").alias("__lo"), F.first("__step").alias("__step"))
     det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
     local_linear = (F.col("s2") * F.col("t0") - F.col("s1") * F.col("t1")) / det
     local_mean = F.col("t0") / F.col("s0")

@@ -8,12 +8,13 @@ sink and checkpoint in a fresh folder under the shared checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.frames import with_ordinal
 from strata.operators.timeseries import asof_last, gap_sessions
 from strata.plans.common import scratch
+from strata.plans.social import follower_counts
 from strata.sources.tables import read_table, table_path
 from strata.streaming import clickstream as streams
 
@@ -93,6 +94,34 @@ def url_recommendations_job(spark, data_dir):
     return url_recommendations(load_views(spark, data_dir))
 
 
+def visitor_profiles(views: DataFrame) -> DataFrame:
+    """One row per visitor: first and last event, and maps of event types and url sections to numbers of events.
+
+    A section is the url's first path part, empty where there is none.  Rows without
+    an event type are left out of ``by_type``, as a map has no NULL key.
+    """
+    section = F.coalesce(F.regexp_extract("url", "^/([^/?]*)", 1), F.lit(""))
+    rows = (views.groupBy("user_id", "event_type", section.alias("section"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last")))
+    kinds = F.array(F.struct(F.lit("type").alias("kind"), F.col("event_type").alias("name")),
+                    F.struct(F.lit("section").alias("kind"), F.col("section").alias("name")))
+    rows = (rows.select("user_id", "n", "first", "last", F.inline(kinds)).groupBy("user_id", "kind", "name")
+            .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
+
+    def counts(kind: str) -> Column:
+        entry = F.when((F.col("kind") == kind) & F.col("name").isNotNull(), F.struct("name", "n"))
+        return F.map_from_entries(F.collect_list(entry))
+
+    return rows.groupBy("user_id").agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.sum(F.when(F.col("kind") == "section", F.col("n"))).alias("events"),
+        counts("type").alias("by_type"), counts("section").alias("by_section"))
+
+
+def visitor_profiles_job(spark, data_dir):
+    return visitor_profiles(read_table(spark, data_dir, "page_views"))
+
+
 def _stream(spark, data_dir):
     return streams.page_view_stream(spark, table_path(data_dir, "page_views"))
 
@@ -113,6 +142,11 @@ def stream_recoverable_counts_job(spark, data_dir):
     return streams.stream_recoverable_counts(_stream(spark, data_dir), scratch(spark, "stream_recoverable"))
 
 
+def stream_audience_reach_job(spark, data_dir):
+    followers = follower_counts(read_table(spark, data_dir, "follow_edges"))
+    return streams.stream_audience_reach(_stream(spark, data_dir), followers, scratch(spark, "stream_audience_reach"))
+
+
 def stream_tumbling_counts_job(spark, data_dir):
     return streams.stream_tumbling_counts(_stream(spark, data_dir), scratch(spark, "stream_tumbling"))
 
@@ -212,3 +246,10 @@ SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
        arg_max(c, (event_ts, CAST(c AS INTEGER))) AS closed
 FROM f GROUP BY user_id, sid
 """
+
+STREAM_AUDIENCE_REACH_SQL = """
+WITH f AS (SELECT dst, count(DISTINCT src) AS followers FROM follow_edges WHERE src <> dst GROUP BY dst),
+     r AS (SELECT url, count(*) AS views, CAST(coalesce(sum(followers), 0) AS BIGINT) AS reach
+           FROM page_views v LEFT JOIN f ON v.user_id = f.dst GROUP BY url)
+SELECT *, CAST(rank() OVER (ORDER BY reach DESC) AS INTEGER) AS rank FROM r
+"""

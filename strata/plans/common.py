@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +14,12 @@ def default_store(spark: SparkSession, data_dir: str) -> str:
     """Store for tables published from ``data_dir``, under the shared checkpoint root.
 
     One store per input folder, so jobs run over different inputs never read
-    each other's published tables.
+    each other's published tables.  Where ``spark.checkpoint.dir`` is set, the
+    store outlives the session.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return shared_dir(spark, "store", tag)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return os.path.join(configured, "store", tag) if configured else shared_dir(spark, "store", tag)
 
 
 def scratch(spark: SparkSession, name: str) -> str:

@@ -179,27 +179,24 @@ def run_incident_report(spark: SparkSession, data_dir: str, store: str | None =
 # ---------------------------------------------------------------- entry points over a data folder
 
 def load_incidents(spark, data_dir):
+    # Only for jobs that count rows with NULLs: the others drop empty rows by the columns they need.
     return drop_empty_rows(read_table(spark, data_dir, "incidents"))
 
 
-def load_encounters(spark, data_dir):
-    return drop_empty_rows(read_table(spark, data_dir, "encounters"))
-
-
 def drop_empty_incidents_job(spark, data_dir):
     return load_incidents(spark, data_dir)
 
 
 def incident_yearly_trend_job(spark, data_dir):
-    return incident_yearly_trend(load_encounters(spark, data_dir))
+    return incident_yearly_trend(read_table(spark, data_dir, "encounters"))
 
 
 def average_incidents_per_year_job(spark, data_dir):
-    return average_incidents_per_year(load_incidents(spark, data_dir))
+    return average_incidents_per_year(read_table(spark, data_dir, "incidents"))
 
 
 def top_manner_shares_job(spark, data_dir):
-    return top_manner_shares(load_incidents(spark, data_dir))
+    return top_manner_shares(read_table(spark, data_dir, "incidents"))
 
 
 def linked_incident_breakdown_job(spark, data_dir):
@@ -212,15 +209,15 @@ def incident_cross_tab_job(spark, data_dir):
 
 
 def incident_race_threat_test_job(spark, data_dir):
-    return incident_race_threat_test(load_incidents(spark, data_dir))
+    return incident_race_threat_test(read_table(spark, data_dir, "incidents"))
 
 
 def age_histogram_job(spark, data_dir):
-    return age_histogram(load_incidents(spark, data_dir))
+    return age_histogram(read_table(spark, data_dir, "incidents"))
 
 
 def incident_state_ranks_job(spark, data_dir):
-    return incident_state_ranks(load_incidents(spark, data_dir))
+    return incident_state_ranks(read_table(spark, data_dir, "incidents"))
 
 
 def encounters_without_incident_job(spark, data_dir):
@@ -229,7 +226,7 @@ def encounters_without_incident_job(spark, data_dir):
 
 
 def register_full_match_job(spark, data_dir):
-    return register_full_match(load_incidents(spark, data_dir), load_encounters(spark, data_dir))
+    return register_full_match(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "encounters"))
 
 
 def incident_report_job(spark, data_dir):

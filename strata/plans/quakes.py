@@ -248,6 +248,15 @@ def quake_network_shares(raw: DataFrame) -> DataFrame:
     return rank_by_value(shares, "rows").select("source", "rows", "share", "rank")
 
 
+def quake_hour_profile(raw: DataFrame) -> DataFrame:
+    """Events per type, weekday (1 is Monday) and hour, with their share of the type: blasts keep working hours."""
+    hour = F.when(F.col("time").rlike(r"^([01][0-9]|2[0-3])(:[0-5][0-9]){2}\z"), F.substring("time", 1, 2).try_cast("int"))
+    counts = (raw.groupBy("type", (F.weekday(parse_ddmmyyyy("date")) + 1).alias("weekday"), hour.alias("hour"))
+              .agg(F.count(F.lit(1)).alias("events")))
+    # At most 8 x 25 rows per type are left for the window.
+    return counts.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("type")))
+
+
 # ---------------------------------------------------------------- recent feed
 
 def align_recent_quakes(recent: DataFrame) -> DataFrame:
@@ -277,61 +286,66 @@ def recent_place_parse(recent: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- detail table management
 
-def quake_change_log(raw: DataFrame, batch: int = 0) -> DataFrame:
+def quake_change_log(raw: DataFrame) -> DataFrame:
     """The feed as a change log: cleaned rows with their position in stored order.
 
-    The position is (batch, file, row index within the file), read from the
+    The position is (file, row index within the file), read from the
     Parquet scan's metadata, so it does not depend on how the scan is split.
     """
     with_pos = raw.select("*", F.col("_metadata.file_path").alias("__file"),
                           F.col("_metadata.row_index").alias("__row"))
-    cleaned = clean_quakes(with_pos, keep=("__file", "__row")).select(
-        *CLEAN_COLUMNS, F.struct(F.lit(batch).alias("batch"), F.col("__file").alias("file"),
-                                 F.col("__row").alias("row")).alias("__seq"))
-    return cleaned
+    return clean_quakes(with_pos, keep=("__file", "__row")).select(
+        *CLEAN_COLUMNS, F.struct(F.col("__file").alias("file"), F.col("__row").alias("row")).alias("__seq"))
+
+
+def feed_fingerprint(raw: DataFrame) -> str:
+    """A name for the feed's current files, from their paths, sizes and times of change."""
+    files = raw.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                       .alias("file")).distinct()
+    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, key: str = "id") -> DataFrame:
+def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, batch: str | int, key: str = "id") -> DataFrame:
     """Apply a change log to a persistent table keyed by ``key`` (last change wins).
 
-    The table is kept as numbered versions under ``table_path``; each merge
-    reads the latest version, unions the changes, keeps the latest row per key
-    and writes the next version.  Re-applying a batch changes nothing, and a
-    merge interrupted before its version is complete leaves the previous
-    version in force.
+    The table is kept as numbered versions under ``table_path``, each named
+    after the batch that made it.  A batch that is already in the table changes
+    nothing.  Otherwise the latest row per key of the latest version and the
+    changes becomes the next version.  A merge interrupted before its version is
+    complete leaves the previous version in force and can be repeated.
     """
-    current = latest_version(spark, table_path)
-    changes = changes.where(F.col(key).isNotNull())
-    if current is not None:
-        changes = spark.read.parquet(current).unionByName(changes)
+    versions = complete_versions(spark, table_path)
+    if any(v.split("-", 2)[2] == str(batch) for v in versions):
+        return spark.read.parquet(os.path.join(table_path, versions[-1]))
+    number = int(versions[-1].split("-", 2)[1]) + 1 if versions else 0
+    changes = (changes.where(F.col(key).isNotNull())
+               .withColumn("__seq", F.struct(F.lit(number).alias("version"), F.col("__seq").alias("place"))))
+    if versions:
+        changes = spark.read.parquet(os.path.join(table_path, versions[-1])).unionByName(changes)
     cols = [c for c in changes.columns if c not in (key, "__seq")]
     merged = (changes.groupBy(key)
               .agg(F.max_by(F.struct(*cols, F.col("__seq")), F.col("__seq")).alias("__v"))
               .select(key, *[F.col(f"__v.{c}").alias(c) for c in cols], F.col("__v.__seq").alias("__seq")))
-    next_no = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    target = os.path.join(table_path, f"version={next_no:08d}")
+    target = os.path.join(table_path, f"version-{number:08d}-{batch}")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """Path of the newest complete version of a merged table, or None."""
+def complete_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of the complete versions of a merged table, oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
-    versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath)
-                      if s.isDirectory() and str(s.getPath().getName()).startswith("version="))
-    for name in reversed(versions):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(table_path, name, "_SUCCESS"))):
-            return os.path.join(table_path, name)
-    return None
+        return []
+    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
+    return [n for n in names if n.startswith("version-")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(table_path, n, "_SUCCESS")))]
 
 
-def quake_upsert_by_id(spark: SparkSession, raw: DataFrame, table_path: str, batch: int = 0) -> DataFrame:
+def quake_upsert_by_id(spark: SparkSession, raw: DataFrame, table_path: str, batch: str | int) -> DataFrame:
     """Merge the feed (a change log) into the detail table holding each id's current version."""
-    merged = merge_changes(spark, table_path, quake_change_log(raw, batch), key="id")
+    merged = merge_changes(spark, table_path, quake_change_log(raw), batch, key="id")
     return merged.select("id", "date", "latitude", "longitude", "type", "depth", "magnitude",
                          "magnitude_type", "year")
 
@@ -467,6 +481,10 @@ def quake_network_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quake_network_shares(read_quake_feed(spark, data_dir))
 
 
+def quake_hour_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quake_hour_profile(read_quake_feed(spark, data_dir))
+
+
 def align_recent_quakes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_recent_quakes(read_text_table(spark, data_dir, "recent_quakes"))
 
@@ -476,7 +494,8 @@ def recent_place_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quake_upsert_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quake_upsert_by_id(spark, read_quake_feed(spark, data_dir), scratch(spark, "quake_merged"))
+    feed = read_quake_feed(spark, data_dir)
+    return quake_upsert_by_id(spark, feed, os.path.join(default_store(spark, data_dir), "quake_merged"), feed_fingerprint(feed))
 
 
 def quake_revision_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -612,3 +631,13 @@ SELECT source, rows, round_even(100.0 * rows / sum(rows) OVER (), 2) AS share,
        CAST(rank() OVER (ORDER BY rows DESC) AS INTEGER) AS rank
 FROM (SELECT source, count(*) AS rows FROM quake_feed GROUP BY source)
 """
+
+QUAKE_HOUR_PROFILE_SQL = """
+SELECT type, weekday, hour, count(*) AS events, count(*) / sum(count(*)) OVER (PARTITION BY type) AS share
+FROM (SELECT type,
+             CAST(CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                       THEN isodow(try_strptime(date, '%d/%m/%Y')) END AS INTEGER) AS weekday,
+             CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3])(:[0-5][0-9]){2}') THEN CAST(left(time, 2) AS INTEGER) END AS hour
+      FROM quake_feed)
+GROUP BY type, weekday, hour
+"""

@@ -44,14 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set to a scratch folder only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    given.  A local session without one (tests, a laptop) gets a fresh scratch
-    folder so the same code runs unchanged.
+    given; without it this raises, since executors cannot share a local folder.
+    A local session without one (tests, a laptop) gets a fresh scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = configured or tempfile.mkdtemp(prefix="strata-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

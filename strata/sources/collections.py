@@ -105,7 +105,7 @@ def export_report_csv(df: DataFrame, path: str) -> str:
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an extract written by ``export_report_csv`` back with its schema."""
     return (spark.read.schema(schema)
-            .option("header", True).option("escape", '"')
+            .option("header", True).option("escape", '"').option("multiLine", True)  # values may hold line breaks
             .option("nullValue", CSV_NULL_MARKER).csv(path))
 
 
@@ -114,8 +114,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
     """Partitioned table; in overwrite mode only partitions present in ``df`` are replaced.
 
     ``partitionOverwriteMode=dynamic`` is set on the write itself so a rerun with
-    input covering some years leaves the other years' folders untouched.
+    input covering some years leaves the other years' folders untouched.  Rows
+    are first gathered by partition value; Spark splits large values and joins
+    small ones, so the number of files follows the size of the data.
     """
+    df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
     return path

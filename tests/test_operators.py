@@ -94,8 +94,8 @@ def test_publish_rejects_duplicate_names(spark, tmp_folder):
 
 
 def test_csv_extract_keeps_null_empty_and_quotes(spark, tmp_folder):
-    # Invented values with an embedded quote, an empty string and a NULL.
-    df = spark.createDataFrame([("all", None, 3), ('say "hi"', "", 2), ("x", "y, z", None)],
+    # Invented values with embedded quotes and line breaks, an empty string and a NULL.
+    df = spark.createDataFrame([("all", None, 3), ('say "hi"', "", 2), ("x", "y, z", None), ("two\nlines", "a\r\nb", 1)],
                                "dimension string, value string, students bigint")
     path = os.path.join(tmp_folder, "extract")
     export_report_csv(df, path)
@@ -106,10 +106,11 @@ def test_csv_extract_keeps_null_empty_and_quotes(spark, tmp_folder):
 
 
 def test_upsert_is_idempotent_and_prefix_safe(spark, odd_dir, tmp_folder):
-    from strata.plans.quakes import read_quake_feed
+    from strata.plans.quakes import feed_fingerprint, read_quake_feed
     feed = read_quake_feed(spark, odd_dir)
-    whole = quake_upsert_by_id(spark, feed, os.path.join(tmp_folder, "whole"))
-    again = quake_upsert_by_id(spark, feed, os.path.join(tmp_folder, "whole"))
+    whole = quake_upsert_by_id(spark, feed, os.path.join(tmp_folder, "whole"), feed_fingerprint(feed))
+    again = quake_upsert_by_id(spark, feed, os.path.join(tmp_folder, "whole"), feed_fingerprint(feed))
+    assert len(os.listdir(os.path.join(tmp_folder, "whole"))) == 1  # a known batch writes nothing
     assert whole.exceptAll(again).count() == 0 and again.exceptAll(whole).count() == 0
     # The same log applied as two batches, the first one applied twice.
     split = os.path.join(tmp_folder, "split")

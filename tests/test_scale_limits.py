@@ -7,7 +7,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from strata.plans import clickstream, incidents, quakes, roster
+from strata.plans import clickstream, incidents, quakes, roster, social
+from strata.sources.collections import write_partitioned
 
 
 def test_independence_statistic_with_millions_of_rows(spark):
@@ -38,3 +39,24 @@ def test_recommendations_for_wide_user_ids(spark):
     rows = [(t, 2**40 + u, "view", f"/{(u + k) % 6}") for u in range(8) for k in range(3)]
     got = clickstream.url_recommendations(spark.createDataFrame(rows, "event_ts timestamp, user_id long, event_type string, url string"), k=2)
     assert {r.user_id for r in got.collect()} == {2**40 + u for u in range(8)}
+
+
+def test_visitor_profile_maps(spark):
+    t = [datetime.datetime(2024, 3, 1, 0, 0, s) for s in range(4)]
+    rows = [(t[1], 7, "view", "/a/b?c"), (t[0], 7, "view", "/a?x"), (t[3], 7, "close", "/"), (t[3], 7, None, None), (t[2], None, "view", "/b")]
+    views = spark.createDataFrame(rows, "event_ts timestamp, user_id long, event_type string, url string")
+    got = {r.user_id: r for r in clickstream.visitor_profiles(views).collect()}
+    assert got[7].asDict() == {"user_id": 7, "first_seen": t[0], "last_seen": t[3], "events": 4,
+                               "by_type": {"view": 2, "close": 1}, "by_section": {"a": 2, "": 2}}
+    assert got[None].events == 1 and got[None].by_section == {"b": 1}
+
+
+def test_mutual_follows_counts_the_rarer_way(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (2, 1), (2, 1), (3, 1), (4, 4), (None, 1), (1, None)], "src long, dst long")
+    assert [tuple(r) for r in social.mutual_follows(edges).collect()] == [(1, 2, 2)]
+
+
+def test_partitioned_write_keeps_the_number_of_files_small(spark, tmp_folder):
+    rows = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 5).alias("year"))
+    back = spark.read.parquet(write_partitioned(rows, f"{tmp_folder}/t", ["year"]))
+    assert back.count() == 4000 and len(back.inputFiles()) == 5
