@@ -8,7 +8,8 @@ conditional aggregate per (player, season), which needs a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import top_k_per_group
@@ -76,6 +77,35 @@ def player_top_scorers(efficiency: DataFrame, k: int = 3) -> DataFrame:
     return top.select("season", "rank", "player_id", "points_per_game")
 
 
+def player_season_components(cells: DataFrame, count: int = 3) -> DataFrame:
+    """Scores of each complete player-season on the first principal components of its standardised measures.
+
+    The correlations come from one aggregate; only that 8 x 8 matrix is decomposed outside Spark.
+    """
+    finite = F.lit(True)
+    for m in MEASURES:
+        finite = finite & (F.abs(F.col(m)) < float("inf"))  # NaN counts as greater
+    rows = _measures_by_season(cells, MEASURES).where(finite)
+    pairs = [(a, b) for a in MEASURES for b in MEASURES if a < b]
+    stats = rows.agg(*[F.avg(m).alias(f"mean_{m}") for m in MEASURES], *[F.stddev_samp(m).alias(f"sd_{m}") for m in MEASURES],
+                     *[F.corr(a, b).alias(f"{a}_{b}") for a, b in pairs]).first()
+    varying = {m for m in MEASURES if stats[f"sd_{m}"]}
+    matrix = np.diag([1.0 if m in varying else 0.0 for m in MEASURES])
+    for a, b in pairs:
+        if a in varying and b in varying:
+            i, j = MEASURES.index(a), MEASURES.index(b)
+            matrix[i, j] = matrix[j, i] = stats[f"{a}_{b}"]
+    loadings = np.linalg.eigh(matrix)[1][:, ::-1][:, :count]  # by falling variance
+    loadings = loadings * np.sign(loadings[np.abs(loadings).argmax(axis=0), range(count)])
+
+    def score(weights) -> Column:
+        parts = [(F.col(m) - stats[f"mean_{m}"]) * float(w / stats[f"sd_{m}"]) for m, w in zip(MEASURES, weights) if m in varying]
+        return sum(parts, F.lit(0.0))
+
+    return rows.select("player_id", F.col("season").cast("int"),
+                       *[score(loadings[:, c]).alias(f"component_{c + 1}") for c in range(count)])
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def load_cells(spark, data_dir):
@@ -98,6 +128,10 @@ def player_top_scorers_job(spark, data_dir):
     return player_top_scorers(player_efficiency(load_cells(spark, data_dir)))
 
 
+def player_season_components_job(spark, data_dir):
+    return player_season_components(player_panel_cells(read_table(spark, data_dir, "player_stats")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 PLAYER_PANEL_CELLS_SQL = """

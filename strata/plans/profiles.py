@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import format_dmy, parse_ddmmyyyy
 from strata.functions.text import full_name
 from strata.plans.common import default_store
+from strata.plans.quakes import check_same_rows
 from strata.sources.collections import publish_reports, read_collection, write_collection
 from strata.sources.tables import read_table
 
@@ -241,6 +242,47 @@ def run_profiles_etl(spark: SparkSession, data_dir: str, store: str | None = Non
     return read_collection(spark, store, "student_directory")
 
 
+def career_moves(students: DataFrame) -> DataFrame:
+    """How often students move from one position to the next, and the mean days between the two start dates.
+
+    Jobs are sorted and paired inside each student's array, so only finished moves are shuffled.
+    """
+    dated = F.transform(jobs_of(F.col("curriculum")), lambda j: F.struct(
+        parse_ddmmyyyy(j["startDate"], sep="-").alias("start"), j["position"].alias("position")))
+    steps = F.array_sort(F.filter(dated, lambda j: j["start"].isNotNull() & j["position"].isNotNull()))
+    pairs = students.select("student_id", steps.alias("job")).select(
+        "student_id", F.inline(F.arrays_zip("job", F.slice("job", 2, F.size("job")).alias("next"))))
+    days = F.datediff("next.start", "job.start")
+    return (pairs.where(F.col("next").isNotNull())
+            .groupBy("student_id", F.col("job.position").alias("from_position"), F.col("next.position").alias("to_position"))
+            .agg(F.count(F.lit(1)).alias("moves"), F.sum(days).alias("days"))
+            .groupBy("from_position", "to_position")
+            .agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("students"), F.sum("days").alias("days"))
+            .select("from_position", "to_position", "moves", "students", (F.col("days") / F.col("moves")).alias("mean_days")))
+
+
+def student_members(students: DataFrame) -> DataFrame:
+    """The members of a student's document, in order."""
+    curriculum = F.coalesce(F.col("curriculum"), F.array())
+    return students.select("student_id", "firstname", "lastname", F.col("regionOfOrigin.name").alias("region"),
+                           F.col("institutionOfOrigin").alias("institution"), "credits", "graduated",
+                           skills_of(curriculum).alias("skills"), jobs_of(curriculum).alias("jobs"))
+
+
+def publish_student_documents(students: DataFrame, store: str) -> DataFrame:
+    """Write one JSON document per student and line, in place of the earlier export, and return what is read back.
+
+    Raises if any value read back differs from the one written.
+    """
+    members = student_members(students)
+    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    path = write_collection(members.select(document.alias("value")), store, "student_documents", fmt="text")
+    written = students.sparkSession.read.text(path)
+    parsed = written.select("value", F.from_json("value", members.schema).alias("m"))
+    check_same_rows(members, {"export": parsed.select("m.*")})
+    return parsed.select("m.student_id", F.col("value").alias("document"))
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,6 +350,14 @@ def student_profiles_etl_job(spark, data_dir):
     return run_profiles_etl(spark, data_dir)
 
 
+def career_moves_job(spark, data_dir):
+    return career_moves(load_students(spark, data_dir))
+
+
+def student_documents_job(spark, data_dir):
+    return publish_student_documents(load_students(spark, data_dir), default_store(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 STUDENTS_SQL = """
@@ -428,3 +478,13 @@ WITH c AS (SELECT student_id, count(*) AS copies FROM student_profiles GROUP BY
 SELECT c.student_id, c.copies, v.versions, s.credits AS kept_credits
 FROM c JOIN v ON c.student_id = v.student_id JOIN ({STUDENTS_SQL}) s ON s.student_id = c.student_id
 """
+
+CAREER_MOVES_SQL = f"""
+WITH j AS (SELECT student_id, position, CASE WHEN regexp_full_match(startDate, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                  THEN CAST(try_strptime(startDate, '%d-%m-%Y') AS DATE) END AS d FROM ({JOB_ROWS_SQL}) r),
+     m AS (SELECT student_id, position AS a, d, lead(position) OVER w AS b, lead(d) OVER w AS e
+           FROM j WHERE d IS NOT NULL AND position IS NOT NULL WINDOW w AS (PARTITION BY student_id ORDER BY d, position))
+SELECT a AS from_position, b AS to_position, count(*) AS moves, count(DISTINCT student_id) AS students,
+       avg(date_diff('day', d, e)) AS mean_days
+FROM m WHERE b IS NOT NULL GROUP BY a, b
+"""

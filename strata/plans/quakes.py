@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.parsing import parse_ddmmyyyy, parse_decimal
+from strata.functions.parsing import parse_ddmmyyyy, parse_decimal, parse_iso_date, strip_space
 from strata.operators import distributions as dist
 from strata.operators.ranking import rank_by_value
 from strata.plans.common import default_store, scratch
@@ -422,6 +422,23 @@ def check_same_rows(source: DataFrame, copies: dict[str, DataFrame]) -> None:
         raise ValueError(f"copies differ from the source: {', '.join(wrong)}")
 
 
+def quake_catalogue(merged: DataFrame, recent: DataFrame) -> DataFrame:
+    """One row per quake of either feed under common names; a quake in both keeps its row of the later feed."""
+    def label(c: str) -> Column:
+        return F.lower(strip_space(c))
+
+    history = merged.select("id", F.lit("history").alias("feed"), parse_ddmmyyyy("date").alias("event_date"),
+                            label("type").alias("type"), "latitude", "longitude", "depth", "magnitude",
+                            label("magnitude_type").alias("magnitude_type"))
+    stamp = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?Z\z"
+    later = recent.dropDuplicates(["id"]).select(
+        "id", F.lit("recent").alias("feed"),
+        F.when(F.col("time").rlike(stamp), parse_iso_date(F.substring("time", 1, 10))).alias("event_date"),
+        label("type").alias("type"), *[parse_decimal(c).alias(c) for c in ("latitude", "longitude", "depth")],
+        parse_decimal("mag").alias("magnitude"), label("mag_type").alias("magnitude_type"))
+    return history.join(later.select("id"), "id", "left_anti").unionByName(later)
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def clean_quakes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,6 +529,16 @@ def quake_format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame
     return quake_format_conversion(load_clean_quakes(spark, data_dir), scratch(spark, "quake_formats"))
 
 
+def quake_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalogue and its yearly statistics in place of the earlier ones."""
+    store = default_store(spark, data_dir)
+    write_collection(quake_catalogue(quake_upsert_by_id_job(spark, data_dir), read_text_table(spark, data_dir, "recent_quakes")),
+                     store, "quake_catalogue")
+    catalogue = read_collection(spark, store, "quake_catalogue")
+    write_collection(quake_yearly_stats(catalogue.withColumn("year", F.year("event_date"))), store, "quake_catalogue_years")
+    return catalogue
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Independent statements of what the queries return, over tables registered as
 # views under their own names; the tests compare the Spark jobs with them.
@@ -641,3 +668,14 @@ FROM (SELECT type,
       FROM quake_feed)
 GROUP BY type, weekday, hour
 """
+
+QUAKE_CATALOGUE_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (id) * FROM recent_quakes)
+SELECT id, 'history' AS feed, CASE WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+       THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS event_date, lower(trim(type)) AS type,
+       latitude, longitude, depth, magnitude, lower(trim(magnitude_type)) AS magnitude_type
+FROM ({QUAKE_UPSERT_BY_ID_SQL}) h WHERE id NOT IN (SELECT id FROM r WHERE id IS NOT NULL)
+UNION ALL
+SELECT id, 'recent', TRY_CAST(time[1:10] AS DATE), lower(trim(type)), {_sql_decimal('latitude')}, {_sql_decimal('longitude')},
+       {_sql_decimal('depth')}, {_sql_decimal('mag')}, lower(trim(mag_type)) FROM r
+"""

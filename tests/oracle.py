@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -34,6 +35,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):  # dates come as timestamps from one side
+        return pd.Timestamp(v)
     return v
 
 
