@@ -8,7 +8,7 @@ placeholders must map one to one between item and document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from strata.llm import texts
 from strata.sources.tables import read_table
 
 WINDOW = 5
+#: Literal words without which a template says too little to tell one question from another.
+LITERALS = 3
 #: Words that count as units right after a number.
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "min", "h", "hours", "minutes", "seconds", "days", "weeks",
          "years", "meters", "metres", "miles", "feet", "inches", "pounds", "dollars", "euros", "cents", "percent", "liters", "litres")
@@ -27,8 +29,10 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "min", "h", "ho
 SKETCH_BITS = 1 << 23
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
-WINDOWS = ArrayType(StructType([StructField("window", LongType()), StructField("place", IntegerType()),
+TEMPLATE, WORDS = range(2)
+WINDOWS = ArrayType(StructType([StructField("window", LongType()), StructField("view", IntegerType()), StructField("place", IntegerType()),
                                 StructField("slots", ArrayType(LongType()))]))
+ARROW_WINDOW = pa.struct([("window", pa.int64()), ("view", pa.int32()), ("place", pa.int32()), ("slots", pa.list_(pa.int64()))])
 
 
 def _hash_words(words: tuple[str, ...]) -> np.ndarray:
@@ -37,15 +41,16 @@ def _hash_words(words: tuple[str, ...]) -> np.ndarray:
     return texts.word_hashes(data, starts, ends)
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(words, slots, bounds)``: hashes of template words, and of the values in placeholders (0 elsewhere).
+def views(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each text as its template and word for word: ``(words, slots, bounds)`` for TEMPLATE and for WORDS.
 
-    A name is a capitalised word within a sentence.  Neighbouring placeholders of one type are one.
+    ``words`` are hashes of template words, ``slots`` of the values in placeholders (0 elsewhere); word for word, both are
+    hashes of the words.  A name is a capitalised word within a sentence.  Neighbouring placeholders of one type are one.
     """
     starts, ends, bounds = texts.word_spans(data, offsets)
-    if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), bounds
     values, row = texts.word_hashes(data, starts, ends), texts.rows_of(bounds)
+    if not len(starts):
+        return [(values, values, bounds)] * 2
     digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57))))
     kind = np.full(len(starts), LITERAL)
     back = lambda k: data[np.maximum(starts - k, 0)]
@@ -57,44 +62,76 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     after_number = np.zeros(len(starts), bool)
     after_number[1:] = (kind[:-1] == NUMBER) & (row[1:] == row[:-1])
     kind[after_number & np.isin(values, _hash_words(UNITS))] = UNIT
-    heads = np.ones(len(starts), bool)
+    return [_template(kind, values, row, bounds), (values, values, bounds)]
+
+
+def _template(kind: np.ndarray, values: np.ndarray, row: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    heads = np.ones(len(kind), bool)
     heads[1:] = (kind[1:] == LITERAL) | (kind[1:] != kind[:-1]) | (row[1:] != row[:-1])
     at = np.flatnonzero(heads)
-    place = np.arange(len(starts)) - np.repeat(at, np.diff(at, append=len(starts)))
+    place = np.arange(len(kind)) - np.repeat(at, np.diff(at, append=len(kind)))
     slots = texts.mix(np.add.reduceat(values * (2 * place + 1).astype(np.uint64), at) | np.uint64(1))
     typed = kind[at]
     words = np.where(typed == LITERAL, values[at], texts.mix(typed.astype(np.uint64)))
     return words, np.where(typed == LITERAL, np.uint64(0), slots), np.searchsorted(at, bounds)
 
 
-def template_windows(sketch: np.ndarray | None):
-    """A column function: all windows of WINDOW template words of a text, or those whose hash is in ``sketch``.
+def item_windows(seen: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(view, size, hashes, places)`` of the windows that stand for benchmark items.
 
-    Windows with more placeholders than literal words say too little and are left out.
+    These are all windows of WINDOW template words with LITERALS literal words.  An item without any has one window over
+    its whole template, if that has as many literal words, and one over its words as they are.
     """
+    short = np.zeros(len(seen[WORDS][2]) - 1, bool)
+    for view, (words, slots, bounds) in enumerate(seen):
+        count = np.diff(bounds)
+        if view == WORDS:
+            whole = short
+        else:
+            window, place = texts.runs(words, bounds, WINDOW)
+            keep = (slots[place[:, None] + np.arange(WINDOW)] == 0).sum(1) >= LITERALS
+            yield view, WINDOW, window[keep], place[keep]
+            without = np.bincount(texts.rows_of(bounds)[place[keep]], minlength=len(count)) == 0
+            short |= without
+            whole = without & (np.bincount(texts.rows_of(bounds)[slots == 0], minlength=len(count)) >= LITERALS)
+        for size in np.unique(count[whole & (count > 0)]):
+            window, place = texts.runs(words, bounds, size)
+            keep = np.isin(place, bounds[:-1][whole & (count == size)])
+            yield view, size, window[keep], place[keep]
+
+
+def document_windows(sizes: list[tuple[int, int]], sketch: np.ndarray):
+    """The windows of documents whose hash is in ``sketch``, for each ``(view, size)`` that items have."""
+    def pick(seen: list) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        for view, size in sizes:
+            window, place = texts.runs(*seen[view][::2], size)
+            bit = window & np.uint64(SKETCH_BITS - 1)
+            keep = (sketch[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            yield view, size, window[keep], place[keep]
+
+    return pick
+
+
+def windows_by(pick: Callable[[list], Iterator[tuple[int, int, np.ndarray, np.ndarray]]]):
+    """A column function: the windows of each text that ``pick`` takes from its views."""
     @F.arrow_udf(WINDOWS)
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            hashes, places, slots, counts = [], [], [], [np.zeros(1, np.int64)]
-            for _, _, data, offsets in texts.chunks(column):
-                words, values, bounds = template_words(data, offsets)
-                window, place, _ = texts.shingles(words, bounds, WINDOW)
-                at = place[:, None] + np.arange(WINDOW)
-                inside = at < np.repeat(bounds[1:], np.diff(bounds))[place][:, None]
-                filled = np.where(inside, values[np.minimum(at, len(values) - 1)], np.uint64(0)) if len(place) else np.empty((0, WINDOW), np.uint64)
-                keep = inside.all(1) & ((filled != 0).sum(1) <= WINDOW // 2)
-                if sketch is not None:
-                    bit = window & np.uint64(SKETCH_BITS - 1)
-                    keep &= (sketch[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                row = np.searchsorted(bounds, place[keep], "right") - 1
-                hashes.append(window[keep].view(np.int64))
-                places.append((place[keep] - bounds[row]).astype(np.int32))
-                slots.append(filled[keep].view(np.int64).ravel())
-                counts.append(np.bincount(row, minlength=len(bounds) - 1))
-            hashes, places, slots = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (hashes, places, slots))
-            slot_lists = pa.ListArray.from_arrays(pa.array(np.arange(len(hashes) + 1) * WINDOW, pa.int32()), pa.array(slots))
-            items = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places, pa.int32()), slot_lists], names=["window", "place", "slots"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), items)
+            rows, parts = [np.empty(0, np.int64)], [pa.array([], ARROW_WINDOW)]
+            for first, _, data, offsets in texts.chunks(column):
+                seen = views(data, offsets)
+                for view, size, window, place in pick(seen):
+                    _, slots, bounds = seen[view]
+                    row = np.searchsorted(bounds, place, "right") - 1
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(place) + 1) * size, pa.int32()),
+                                                     pa.array(slots[place[:, None] + np.arange(size)].view(np.int64).ravel()))
+                    rows.append(first + row)
+                    parts.append(pa.StructArray.from_arrays([pa.array(window.view(np.int64)), pa.array(np.full(len(place), view), pa.int32()),
+                                                             pa.array(place - bounds[row], pa.int32()), lists], fields=list(ARROW_WINDOW)))
+            rows = np.concatenate(rows)
+            order = np.argsort(rows, kind="stable")
+            ends = np.searchsorted(rows[order], np.arange(len(column) + 1))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(parts).take(pa.array(order)))
 
     return windows
 
@@ -104,29 +141,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
 
     Returns ``doc_id, text_key, item_id, share, reworded``: ``share`` of the item's windows is found, at
     least ``share``; ``reworded`` tells whether any number, name or unit differs; ``text_key`` is
-    xxhash64 of the document's text.  Null and empty texts on either side, and items of fewer than WINDOW template
-    words, match nothing.  Repeated documents and items give one pair.
+    xxhash64 of the document's text.  An item whose template has fewer than LITERALS literal words is found only
+    word for word.  Null and empty texts on either side match nothing.  Repeated documents and items give one pair.
     """
-    items = (benchmark.select("item_id", F.xxhash64("text").alias("__item"), F.explode(template_windows(None)(F.col("text"))).alias("w"))
-             .select("item_id", "__item", F.col("w.window").alias("window"), F.col("w.place").alias("item_place"), F.col("w.slots").alias("item_slots"))
+    items = (benchmark.select("item_id", F.xxhash64("text").alias("__item"), F.explode(windows_by(item_windows)(F.col("text"))).alias("w"))
+             .select("item_id", "__item", "w.view", "w.window", F.col("w.place").alias("item_place"), F.col("w.slots").alias("item_slots"))
              .distinct().checkpoint())
     bits = items.select(F.pmod("window", F.lit(SKETCH_BITS)).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()  # at most SKETCH_BITS
     sketch = np.zeros(SKETCH_BITS, np.uint8)
     sketch[bits] = 1
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), template_windows(np.packbits(sketch, bitorder="little"))(F.col("text")).alias("w"))
+    sizes = [tuple(r) for r in items.select("view", F.size("item_slots")).distinct().collect()]
+    windows = windows_by(document_windows(sizes, np.packbits(sketch, bitorder="little")))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), windows(F.col("text")).alias("w"))
     found = found.select("doc_id", "text_key", F.explode("w").alias("w")).select("doc_id", "text_key", "w.*")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")), lambda p: p["i"] != 0)
     # One group per place where an item may begin in a document: its placeholders must agree with each other.
-    begun = (found.join(items, "window")
-             .groupBy("doc_id", "text_key", "item_id", "__item", (F.col("place") - F.col("item_place")).alias("begin"))
+    begun = (found.join(items, ["view", "window"])
+             .groupBy("doc_id", "text_key", "item_id", "__item", "view", (F.col("place") - F.col("item_place")).alias("begin"))
              .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = ((F.size(F.array_distinct("pairs.i")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs")))
-    leaks = (begun.where(consistent).groupBy("doc_id", "text_key", "item_id", "__item")
+    leaks = (begun.where(consistent).groupBy("doc_id", "text_key", "item_id", "__item", "view")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
                   F.max(F.exists("pairs", lambda p: p["i"] != p["d"])).alias("reworded")))
-    sizes = items.groupBy("item_id", "__item").agg(F.count_distinct("item_place").alias("windows"))
-    same = leaks["item_id"].eqNullSafe(sizes["item_id"]) & (leaks["__item"] == sizes["__item"])
-    return (leaks.join(sizes, same).where(F.col("found") >= F.col("windows") * F.lit(share))
+    totals = items.groupBy("item_id", "__item", "view").agg(F.count_distinct("item_place").alias("windows"))
+    same = leaks["item_id"].eqNullSafe(totals["item_id"]) & (leaks["__item"] == totals["__item"]) & (leaks["view"] == totals["view"])
+    return (leaks.join(totals, same).where(F.col("found") >= F.col("windows") * F.lit(share))
             .groupBy("doc_id", "text_key", leaks["item_id"])
             .agg(F.max(F.col("found") / F.col("windows")).alias("share"), F.min("reworded").alias("reworded")))
 

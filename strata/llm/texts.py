@@ -22,6 +22,7 @@ WORD_BYTE = np.array([48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 1
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS = np.multiply.accumulate(np.full(1 << 16, _BASE))
 
 
@@ -92,6 +93,16 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     return mix(values[places]), places, np.searchsorted(places, bounds)
 
 
+def runs(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(values, places)``: hashes of all runs of ``size`` words within each row, at the same cost for any size.
+
+    ``places`` are indices of first words.  A row of fewer words has none.
+    """
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * np.multiply.accumulate(np.full(len(hashes), _BASE)))))
+    places = np.flatnonzero(np.arange(len(hashes)) + size <= np.repeat(bounds[1:], np.diff(bounds)))
+    return mix((sums[places + size] - sums[places]) * np.multiply.accumulate(np.full(len(hashes), _INVERSE))[places]), places
+
+
 def rows_of(bounds: np.ndarray) -> np.ndarray:
     """The row number of each item, given the items' bounds."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

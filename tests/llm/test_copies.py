@@ -60,6 +60,19 @@ def test_reworded_questions_leak(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaks(spark, docs, items):
+    found = decontamination.find_leaks(spark.createDataFrame(enumerate(docs), "doc_id long, text string"),
+                                       spark.createDataFrame(enumerate(items), "item_id long, text string"))
+    return {(r.doc_id, r.item_id): r.reworded for r in found.collect()}
+
+
+def test_short_questions_leak(spark):
+    items = ["What is 12 + 45?", "Who wrote Hamlet?", "How old is Anna?", "Add 5 kg of 6 kg to 7 kg of 8 kg", "!?", ""]
+    docs = ["Question 3: what is 12 + 45? 57.", "They asked: Who wrote Hamlet? Anna knew.", "Who wrote Macbeth? What is 12 or 46?", "Tell me how old is Ben",
+            "Add 1 kg of 2 kg to 3 kg of 4 kg", "!?", "Who wrote"]
+    assert leaks(spark, docs, items) == {(0, 0): False, (1, 1): False, (3, 2): True, (4, 3): True}
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(0)
     for _ in range(40):
