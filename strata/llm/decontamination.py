@@ -29,7 +29,7 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "min", "h", "ho
 SKETCH_BITS = 1 << 23
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
-TEMPLATE, WORDS = range(2)
+TEMPLATE, STARTS, WORDS = range(3)
 WINDOWS = ArrayType(StructType([StructField("window", LongType()), StructField("view", IntegerType()), StructField("place", IntegerType()),
                                 StructField("slots", ArrayType(LongType()))]))
 ARROW_WINDOW = pa.struct([("window", pa.int64()), ("view", pa.int32()), ("place", pa.int32()), ("slots", pa.list_(pa.int64()))])
@@ -42,32 +42,33 @@ def _hash_words(words: tuple[str, ...]) -> np.ndarray:
 
 
 def views(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each text as its template and word for word: ``(words, slots, bounds)`` for TEMPLATE and for WORDS.
+    """Each text as ``(words, slots, bounds)`` for TEMPLATE, STARTS and WORDS: as two templates, and word for word.
 
     ``words`` are hashes of template words, ``slots`` of the values in placeholders (0 elsewhere); word for word, both are
-    hashes of the words.  A name is a capitalised word within a sentence.  Neighbouring placeholders of one type are one.
+    hashes of the words.  A name is a capitalised word within a sentence, in STARTS also at the start of one, where it may
+    be a name or not, and so stands alone.  Other neighbouring placeholders of one type are one.
     """
     starts, ends, bounds = texts.word_spans(data, offsets)
     values, row = texts.word_hashes(data, starts, ends), texts.rows_of(bounds)
     if not len(starts):
-        return [(values, values, bounds)] * 2
+        return [(values, values, bounds)] * 3
     digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57))))
-    kind = np.full(len(starts), LITERAL)
     back = lambda k: data[np.maximum(starts - k, 0)]
     within = (starts - 2 >= offsets[row]) & (back(1) == 32) & (texts.WORD_BYTE[back(2)] | (back(2) == ord(",")))
     first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     capital = (first >= 65) & (first <= 90) & (ends - starts > 1) & ((second >= 97) | (ends - starts > 2) & (second >= 128))
-    kind[within & capital] = NAME
-    kind[digits[ends] - digits[starts] == ends - starts] = NUMBER
+    number = digits[ends] - digits[starts] == ends - starts
     after_number = np.zeros(len(starts), bool)
-    after_number[1:] = (kind[:-1] == NUMBER) & (row[1:] == row[:-1])
-    kind[after_number & np.isin(values, _hash_words(UNITS))] = UNIT
-    return [_template(kind, values, row, bounds), (values, values, bounds)]
+    after_number[1:] = number[:-1] & (row[1:] == row[:-1])
+    unit = after_number & np.isin(values, _hash_words(UNITS))
+    kinds = (np.select([unit, number, names], [UNIT, NUMBER, NAME], LITERAL) for names in (within & capital, capital))
+    return [*(_template(kind, capital & ~within, values, row, bounds) for kind in kinds), (values, values, bounds)]
 
 
-def _template(kind: np.ndarray, values: np.ndarray, row: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _template(kind: np.ndarray, alone: np.ndarray, values: np.ndarray, row: np.ndarray,
+              bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     heads = np.ones(len(kind), bool)
-    heads[1:] = (kind[1:] == LITERAL) | (kind[1:] != kind[:-1]) | (row[1:] != row[:-1])
+    heads[1:] = (kind[1:] == LITERAL) | (kind[1:] != kind[:-1]) | (row[1:] != row[:-1]) | alone[1:] | alone[:-1]
     at = np.flatnonzero(heads)
     place = np.arange(len(kind)) - np.repeat(at, np.diff(at, append=len(kind)))
     slots = texts.mix(np.add.reduceat(values * (2 * place + 1).astype(np.uint64), at) | np.uint64(1))
@@ -140,7 +141,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     """Pairs of documents and benchmark items they contain, parameters changed or not.
 
     Returns ``doc_id, text_key, item_id, share, reworded``: ``share`` of the item's windows is found, at
-    least ``share``; ``reworded`` tells whether any number, name or unit differs; ``text_key`` is
+    least ``share``, in the view that finds most; ``reworded`` tells whether any of them is found only with other numbers, names or units; ``text_key`` is
     xxhash64 of the document's text.  An item whose template has fewer than LITERALS literal words is found only
     word for word.  Null and empty texts on either side match nothing.  Repeated documents and items give one pair.
     """
@@ -160,14 +161,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
              .groupBy("doc_id", "text_key", "item_id", "__item", "view", (F.col("place") - F.col("item_place")).alias("begin"))
              .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = ((F.size(F.array_distinct("pairs.i")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs")))
+    count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
     leaks = (begun.where(consistent).groupBy("doc_id", "text_key", "item_id", "__item", "view")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-                  F.max(F.exists("pairs", lambda p: p["i"] != p["d"])).alias("reworded")))
+             .agg(count("places").alias("found"), count(F.when(~F.exists("pairs", lambda p: p["i"] != p["d"]), F.col("places"))).alias("same"))
+             .select("*", (F.col("same") < F.col("found")).alias("reworded")))
     totals = items.groupBy("item_id", "__item", "view").agg(F.count_distinct("item_place").alias("windows"))
     same = leaks["item_id"].eqNullSafe(totals["item_id"]) & (leaks["__item"] == totals["__item"]) & (leaks["view"] == totals["view"])
     return (leaks.join(totals, same).where(F.col("found") >= F.col("windows") * F.lit(share))
             .groupBy("doc_id", "text_key", leaks["item_id"])
-            .agg(F.max(F.col("found") / F.col("windows")).alias("share"), F.min("reworded").alias("reworded")))
+            .agg(F.min(F.struct((-F.col("found") / F.col("windows")).alias("share"), "reworded")).alias("best"))
+            .select("doc_id", "text_key", "item_id", (-F.col("best.share")).alias("share"), "best.reworded"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:

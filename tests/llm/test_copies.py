@@ -73,6 +73,12 @@ def test_short_questions_leak(spark):
     assert leaks(spark, docs, items) == {(0, 0): False, (1, 1): False, (3, 2): True, (4, 3): True}
 
 
+def test_names_at_sentence_starts_may_change(spark):
+    items = ["Anna has 3 apples. Ben has 4 apples. Carl has 5 apples."]
+    docs = ["Dora has 7 apples. Emil has 8 apples. Fay has 9 apples.", "So Anna has 3 apples. Ben has 4 apples. Carl has 5 apples.", "Anna has 3 pears. The end."]
+    assert leaks(spark, docs, items) == {(0, 0): True, (1, 0): False}
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(0)
     for _ in range(40):
