@@ -3,11 +3,12 @@
 A question leaks even when its numbers, names and units were exchanged.  Both
 sides are reduced to templates, in which numbers, names and units are typed
 placeholders; windows of template words are hash-joined; and the values in the
-placeholders must map one to one between item and document.
+placeholders must agree: one value of the item has one value in the document.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -137,12 +138,25 @@ def windows_by(pick: Callable[[list], Iterator[tuple[int, int, np.ndarray, np.nd
     return windows
 
 
+@F.udf(returnType=StructType([StructField("places", ArrayType(IntegerType())), StructField("same", ArrayType(IntegerType()))]), useArrow=False)
+def agreeing(windows: list) -> tuple[list[int], list[int]]:
+    """Places of the windows whose values agree with the others, and of those among them whose values are the item's own.
+
+    Each item value stands for the document value that it meets in most windows; windows with another one don't count.
+    Different item values may meet in one document value.
+    """
+    votes = Counter((i, d) for _, pairs in windows for i, d in pairs)
+    chosen = dict(sorted(votes, key=lambda pair: (votes[pair], pair[0] == pair[1], pair)))
+    fit = [(place, pairs) for place, pairs in windows if all(chosen[i] == d for i, d in pairs)]
+    return [place for place, _ in fit], [place for place, pairs in fit if all(i == d for i, d in pairs)]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """Pairs of documents and benchmark items they contain, parameters changed or not.
 
     Returns ``doc_id, text_key, item_id, share, reworded``: ``share`` of the item's windows is found, at
-    least ``share``, in the view that finds most; ``reworded`` tells whether any of them is found only with other numbers, names or units; ``text_key`` is
-    xxhash64 of the document's text.  An item whose template has fewer than LITERALS literal words is found only
+    least ``share``, in the view that finds most; ``reworded`` tells whether any of them is found only with
+    other numbers, names or units; ``text_key`` is xxhash64 of the document's text.  An item whose template has fewer than LITERALS literal words is found only
     word for word.  Null and empty texts on either side match nothing.  Repeated documents and items give one pair.
     """
     items = (benchmark.select("item_id", F.xxhash64("text").alias("__item"), F.explode(windows_by(item_windows)(F.col("text"))).alias("w"))
@@ -159,11 +173,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     # One group per place where an item may begin in a document: its placeholders must agree with each other.
     begun = (found.join(items, ["view", "window"])
              .groupBy("doc_id", "text_key", "item_id", "__item", "view", (F.col("place") - F.col("item_place")).alias("begin"))
-             .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    consistent = ((F.size(F.array_distinct("pairs.i")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.d")) == F.size("pairs")))
+             .agg(agreeing(F.collect_set(F.struct(F.col("item_place").alias("place"), pairs.alias("pairs")))).alias("fit")))
     count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
-    leaks = (begun.where(consistent).groupBy("doc_id", "text_key", "item_id", "__item", "view")
-             .agg(count("places").alias("found"), count(F.when(~F.exists("pairs", lambda p: p["i"] != p["d"]), F.col("places"))).alias("same"))
+    leaks = (begun.groupBy("doc_id", "text_key", "item_id", "__item", "view")
+             .agg(count("fit.places").alias("found"), count("fit.same").alias("same"))
              .select("*", (F.col("same") < F.col("found")).alias("reworded")))
     totals = items.groupBy("item_id", "__item", "view").agg(F.count_distinct("item_place").alias("windows"))
     same = leaks["item_id"].eqNullSafe(totals["item_id"]) & (leaks["__item"] == totals["__item"]) & (leaks["view"] == totals["view"])

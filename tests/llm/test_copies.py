@@ -55,8 +55,8 @@ def test_reworded_questions_leak(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(9, item), (9, item), (10, None), (11, "short")], "item_id long, text string")
     found = {r.doc_id: r.reworded for r in decontamination.find_leaks(docs, items).collect()}
-    assert found == {1: False, 4: True}  # 5 gives two values to what must be different ones
-    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [2, 3, 4, 5]
+    assert found == {1: False, 4: True, 5: True}  # in 5, two different numbers became the same one
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [2, 3, 4]
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -79,6 +79,12 @@ def test_names_at_sentence_starts_may_change(spark):
     assert leaks(spark, docs, items) == {(0, 0): True, (1, 0): False}
 
 
+def test_only_clashing_values_are_discounted(spark):
+    items = ["Here we see that 5 apples lie on the old table and then 5 more pears lie there", "if 5 are red and 5 are blue"]
+    docs = ["Here we see that 7 apples lie on the old table and then 8 more pears lie there", "if 1 are red and 2 are blue or not"]
+    assert leaks(spark, docs, items) == {(0, 0): True, (1, 1): True}
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(0)
     for _ in range(40):
