@@ -60,6 +60,7 @@ def test_reworded_questions_leak(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+# The questions and answers below are made up for the tests.
 def leaks(spark, docs, items):
     found = decontamination.find_leaks(spark.createDataFrame(enumerate(docs), "doc_id long, text string"),
                                        spark.createDataFrame(enumerate(items), "item_id long, text string"))
