@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.frames import with_ordinal
+from strata.operators.sequences import frequent_sequences
 from strata.operators.timeseries import asof_last, gap_sessions
 from strata.plans.common import scratch
 from strata.plans.social import follower_counts
@@ -72,12 +73,22 @@ def url_recommendations(views: DataFrame, k: int = 5, seed: int = 42, rank: int
             .join(items, "item").select("user_id", "position", "url", "score"))
 
 
+def page_sequences(views: DataFrame, share: float = 0.1) -> DataFrame:
+    """Pages that at least ``share`` of the visitors view in the same order; repeated rows count once."""
+    seen = views.where(F.col("event_type") == "view").distinct()
+    return frequent_sequences(seen, "user_id", "event_ts", "url", share).select(F.col("items").alias("pages"), F.col("keys").alias("visitors"))
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def load_views(spark, data_dir):
     return read_table(spark, data_dir, "page_views")
 
 
+def page_sequences_job(spark, data_dir):
+    return page_sequences(load_views(spark, data_dir))
+
+
 def close_last_view_job(spark, data_dir):
     return close_last_view(load_views(spark, data_dir))
 
