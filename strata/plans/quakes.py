@@ -11,12 +11,14 @@ partitioned, multi-format dataset.
 from __future__ import annotations
 
 import os
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import parse_ddmmyyyy, parse_decimal, parse_iso_date, strip_space
 from strata.operators import distributions as dist
+from strata.operators.intervals import join_intervals
 from strata.operators.ranking import rank_by_value
 from strata.plans.common import default_store, scratch
 from strata.sources.collections import (CSV_NULL_MARKER, read_collection, write_collection,
@@ -27,6 +29,8 @@ from strata.operators.scalars import with_scalars
 CLEAN_COLUMNS = ["date", "latitude", "longitude", "type", "depth", "magnitude",
                  "magnitude_type", "id", "year"]
 
+EARTH_KM = 6371.0
+
 # Magnitude classes as half-open ranges [low, high); the last is open-ended.
 MAGNITUDE_CLASSES = [("moderate", 5.0, 6.0), ("strong", 6.0, 7.0), ("major", 7.0, 8.0),
                      ("great", 8.0, None)]
@@ -439,6 +443,30 @@ def quake_catalogue(merged: DataFrame, recent: DataFrame) -> DataFrame:
     return history.join(later.select("id"), "id", "left_anti").unionByName(later)
 
 
+def quake_aftershocks(merged: DataFrame, least_magnitude: float = 7.0, days: int = 365, km: float = 500.0) -> DataFrame:
+    """Quakes within ``km`` in the ``days`` after each major quake: how many, and the strongest.
+
+    The globe is cut into cubes with sides of ``km``, counted from its centre, so places within that distance lie in the same or in adjoining
+    cubes, at the poles and across the 180th meridian too.
+    """
+    day = F.unix_date(parse_ddmmyyyy("date"))
+    quakes = (merged.where((F.col("type") == "Earthquake") & F.col("year").isNotNull()).select("id", "date", "magnitude", "latitude", "longitude", day.alias("day"))
+              .dropna())
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    quakes = quakes.select("id", "date", "magnitude", "day", *[p.alias(n) for n, p in zip("xyz", point)])
+    cube = [F.floor(F.col(n) * EARTH_KM / km) for n in "xyz"]
+    main = quakes.where(F.col("magnitude") >= least_magnitude)
+    near = F.explode(F.array(*[F.struct(*[(c + d).alias(f"c{n}") for n, c, d in zip("xyz", cube, step)]) for step in product((-1, 0, 1), repeat=3)]))
+    areas = main.select("id", (F.col("day") + 1).alias("first"), (F.col("day") + days).alias("last"), *[F.col(n).alias(f"main_{n}") for n in "xyz"], near.alias("c"))
+    later = quakes.select("day", F.col("magnitude").alias("later_magnitude"), "x", "y", "z", *[c.alias(f"c{n}") for n, c in zip("xyz", cube)])
+    pairs = join_intervals(later, areas.select("id", "first", "last", "main_x", "main_y", "main_z", "c.*"), "day", "first", "last", ("cx", "cy", "cz"))
+    chord = F.sqrt(sum((F.col(n) - F.col(f"main_{n}")) ** 2 for n in "xyz"))
+    followed = (pairs.where(2 * EARTH_KM * F.asin(F.least(chord / 2, F.lit(1.0))) <= km)
+                .groupBy("id").agg(F.count("*").alias("aftershocks"), F.max("later_magnitude").alias("strongest")))
+    return main.select("id", "date", "magnitude").join(followed, "id", "left").fillna(0, ["aftershocks"])
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def clean_quakes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,6 +543,10 @@ def quake_upsert_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quake_upsert_by_id(spark, feed, os.path.join(default_store(spark, data_dir), "quake_merged"), feed_fingerprint(feed))
 
 
+def quake_aftershocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quake_aftershocks(quake_upsert_by_id_job(spark, data_dir))
+
+
 def quake_revision_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = quake_upsert_by_id_job(spark, data_dir)
     return quake_revision_diff(load_clean_quakes(spark, data_dir), merged)
@@ -679,3 +711,14 @@ UNION ALL
 SELECT id, 'recent', TRY_CAST(time[1:10] AS DATE), lower(trim(type)), {_sql_decimal('latitude')}, {_sql_decimal('longitude')},
        {_sql_decimal('depth')}, {_sql_decimal('mag')}, lower(trim(mag_type)) FROM r
 """
+
+QUAKE_AFTERSHOCKS_SQL = f"""
+WITH q AS (SELECT id, date, magnitude, strptime(date, '%d/%m/%Y')::DATE AS day, radians(latitude) AS lat, radians(longitude) AS lon
+           FROM ({QUAKE_UPSERT_BY_ID_SQL}) u
+           WHERE type = 'Earthquake' AND year IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND magnitude IS NOT NULL)
+SELECT m.id, any_value(m.date) AS date, any_value(m.magnitude) AS magnitude, count(a.id) AS aftershocks, max(a.magnitude) AS strongest
+FROM q m LEFT JOIN q a ON a.day - m.day BETWEEN 1 AND 365
+     AND 2 * 6371 * asin(sqrt(sin((a.lat - m.lat) / 2) ** 2 + cos(a.lat) * cos(m.lat) * sin((a.lon - m.lon) / 2) ** 2)) <= 500
+WHERE m.magnitude >= 7
+GROUP BY m.id
+"""
