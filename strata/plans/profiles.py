@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import format_dmy, parse_ddmmyyyy
 from strata.functions.text import full_name
+from strata.operators.survival import weibull_durations
 from strata.plans.common import default_store
 from strata.plans.quakes import check_same_rows
 from strata.sources.collections import publish_reports, read_collection, write_collection
@@ -261,6 +262,19 @@ def career_moves(students: DataFrame) -> DataFrame:
             .select("from_position", "to_position", "moves", "students", (F.col("days") / F.col("moves")).alias("mean_days")))
 
 
+def position_durations(students: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Median time in each position; a job that is open at ``as_of`` has lasted until then and goes on.
+
+    Jobs without readable dates or of less than a day are left out, and so are positions that nobody has left yet.
+    """
+    today, start, end = F.lit(as_of).cast("date"), parse_ddmmyyyy("startDate", sep="-"), parse_ddmmyyyy("EndDate", sep="-")
+    going_on = (F.col("EndDate") == "PRESENT") | (end > today)
+    jobs = job_rows(students).where("position IS NOT NULL").select(
+        "position", F.datediff(F.when(going_on, today).otherwise(end), start).alias("days"), (~going_on).alias("left"))
+    return weibull_durations(jobs, "position", "days", "left").select(
+        "position", F.col("rows").alias("jobs"), "ended", F.col("median").alias("median_days"), "shape")
+
+
 def student_members(students: DataFrame) -> DataFrame:
     """The members of a student's document, in order."""
     curriculum = F.coalesce(F.col("curriculum"), F.array())
@@ -350,6 +364,10 @@ def student_profiles_etl_job(spark, data_dir):
     return run_profiles_etl(spark, data_dir)
 
 
+def position_durations_job(spark, data_dir):
+    return position_durations(load_students(spark, data_dir))
+
+
 def career_moves_job(spark, data_dir):
     return career_moves(load_students(spark, data_dir))
 
