@@ -20,6 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from strata.operators.scalars import with_scalars
+from strata.session import checkpoint_root
 
 
 def _cols(cols):
@@ -257,3 +258,26 @@ def local_linear_smooth(df: DataFrame, by: str, x: str, y: str, points: int = 80
     return sums.select(by, F.col("point").cast("int"),
                        (F.col("__lo") + (F.col("point") - 1) * F.col("__step")).alias(x),
                        fit.alias(f"smoothed_{y}"), F.col("support").cast("bigint"))
+
+
+def distribution_distance(df: DataFrame, by: str, value: str, second: str) -> DataFrame:
+    """Per group, how far the distributions of ``value`` in two samples are apart: the greatest difference of their shares at or below any number.
+
+    ``second`` tells which sample a row belongs to.  Returns ``by, first_rows, second_rows, statistic``, null where a sample has no value; NULL values don't
+    count.  Rows are counted per different value.  These are sorted over all tasks, each of which adds up its own part and starts from the sums of those before it.
+    """
+    checkpoint_root(df.sparkSession)
+    sides = [F.count_if(~F.col(second)).alias("a"), F.count_if(F.col(second)).alias("b")]
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(by).alias("g"), F.col(value).alias("v")).agg(*sides)
+    counts = counts.repartitionByRange("g", "v").withColumn("part", F.spark_partition_id()).checkpoint()
+    by_group, in_part = Window.partitionBy("g"), Window.partitionBy("g", "part").orderBy("v")
+    before = by_group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("g", "part").agg(F.sum("a").alias("pa"), F.sum("b").alias("pb")).select(
+        "g", "part", *[F.coalesce(F.sum(f"p{c}").over(before), F.lit(0)).alias(f"before_{c}") for c in "ab"],
+        *[F.sum(f"p{c}").over(by_group).alias(f"all_{c}") for c in "ab"])
+    share = [F.try_divide(F.col(f"before_{c}") + F.sum(c).over(in_part), F.col(f"all_{c}")) for c in "ab"]
+    found = (counts.join(parts, ["g", "part"]).select("g", "all_a", "all_b", F.abs(share[0] - share[1]).alias("gap"))
+             .groupBy("g").agg(F.first("all_a").alias("all_a"), F.first("all_b").alias("all_b"), F.max("gap").alias("gap")))
+    return (df.select(F.col(by).alias("g")).distinct().join(found, "g", "left")
+            .select(F.col("g").alias(by), *[F.coalesce(f"all_{c}", F.lit(0)).cast("long").alias(n) for c, n in (("a", "first_rows"), ("b", "second_rows"))],
+                    F.col("gap").alias("statistic")))

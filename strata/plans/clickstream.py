@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.cosines import similar_columns
 from strata.operators.frames import with_ordinal
 from strata.operators.sequences import frequent_sequences
 from strata.operators.timeseries import asof_last, gap_sessions
@@ -79,12 +80,21 @@ def page_sequences(views: DataFrame, share: float = 0.1) -> DataFrame:
     return frequent_sequences(seen, "user_id", "event_ts", "url", share).select(F.col("items").alias("pages"), F.col("keys").alias("visitors"))
 
 
+def similar_pages(views: DataFrame, least: float = 0.1) -> DataFrame:
+    """Pairs of pages with the same visitors, whatever they did there."""
+    return similar_columns(views, "user_id", "url", least).toDF("url_a", "url_b", "similarity")
+
+
 # ---------------------------------------------------------------- entry points over a data folder
 
 def load_views(spark, data_dir):
     return read_table(spark, data_dir, "page_views")
 
 
+def similar_pages_job(spark, data_dir):
+    return similar_pages(load_views(spark, data_dir))
+
+
 def page_sequences_job(spark, data_dir):
     return page_sequences(load_views(spark, data_dir))
 
@@ -264,3 +274,10 @@ WITH f AS (SELECT dst, count(DISTINCT src) AS followers FROM follow_edges WHERE
            FROM page_views v LEFT JOIN f ON v.user_id = f.dst GROUP BY url)
 SELECT *, CAST(rank() OVER (ORDER BY reach DESC) AS INTEGER) AS rank FROM r
 """
+
+SIMILAR_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT user_id, url FROM page_views), n AS (SELECT url, count(*) AS n FROM v GROUP BY url)
+SELECT a.url AS url_a, b.url AS url_b, count(*) / sqrt(any_value(na.n) * any_value(nb.n)) AS similarity
+FROM v a JOIN v b ON a.user_id = b.user_id AND a.url < b.url JOIN n na ON na.url = a.url JOIN n nb ON nb.url = b.url
+GROUP BY a.url, b.url HAVING similarity >= 0.1
+"""

@@ -443,6 +443,18 @@ def quake_catalogue(merged: DataFrame, recent: DataFrame) -> DataFrame:
     return history.join(later.select("id"), "id", "left_anti").unionByName(later)
 
 
+def quake_feed_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
+    """How far the later feed's measures differ in distribution from the history, from 0 to 1.
+
+    ``history`` comes from ``clean_quakes``, ``recent`` from ``align_recent_quakes``.
+    """
+    measures = ["latitude", "longitude", "depth", "magnitude"]
+    feeds = [df.unpivot([], measures, "measure", "value").withColumn("recent", F.lit(later)) for df, later in ((history, False), (recent, True))]
+    none = history.sparkSession.createDataFrame([(m, None, False) for m in measures], feeds[0].schema)  # an empty feed has all measures as well
+    found = dist.distribution_distance(feeds[0].union(feeds[1]).union(none), "measure", "value", "recent")
+    return found.withColumnsRenamed({"first_rows": "history_rows", "second_rows": "recent_rows"})
+
+
 def quake_aftershocks(merged: DataFrame, least_magnitude: float = 7.0, days: int = 365, km: float = 500.0) -> DataFrame:
     """Quakes within ``km`` in the ``days`` after each major quake: how many, and the strongest.
 
@@ -543,6 +555,10 @@ def quake_upsert_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quake_upsert_by_id(spark, feed, os.path.join(default_store(spark, data_dir), "quake_merged"), feed_fingerprint(feed))
 
 
+def quake_feed_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quake_feed_drift(load_clean_quakes(spark, data_dir), align_recent_quakes_job(spark, data_dir))
+
+
 def quake_aftershocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quake_aftershocks(quake_upsert_by_id_job(spark, data_dir))
 
@@ -722,3 +738,14 @@ FROM q m LEFT JOIN q a ON a.day - m.day BETWEEN 1 AND 365
 WHERE m.magnitude >= 7
 GROUP BY m.id
 """
+
+QUAKE_FEED_DRIFT_SQL = f"""
+WITH v AS (SELECT measure, value, 1 AS h, 0 AS r FROM ({CLEAN_QUAKES_SQL}) UNPIVOT (value FOR measure IN (latitude, longitude, depth, magnitude))
+           UNION ALL
+           SELECT measure, value, 0, 1 FROM ({ALIGN_RECENT_QUAKES_SQL}) UNPIVOT (value FOR measure IN (latitude, longitude, depth, magnitude))),
+     n AS (SELECT measure, sum(h) AS history_rows, sum(r) AS recent_rows FROM v GROUP BY measure),
+     c AS (SELECT measure, sum(h) OVER w AS h, sum(r) OVER w AS r FROM v WINDOW w AS (PARTITION BY measure ORDER BY value))
+SELECT measure, CAST(any_value(history_rows) AS BIGINT) AS history_rows, CAST(any_value(recent_rows) AS BIGINT) AS recent_rows,
+       max(abs(h / history_rows - r / recent_rows)) AS statistic
+FROM c JOIN n USING (measure) GROUP BY measure
+"""
