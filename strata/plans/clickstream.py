@@ -193,8 +193,11 @@ def stream_late_data_job(spark, data_dir):
     return streams.stream_late_data(_stream(spark, data_dir), scratch(spark, "stream_late_data"))
 
 
-def stream_model_scoring_job(spark, data_dir):
-    return streams.stream_model_scoring(_stream(spark, data_dir), scratch(spark, "stream_scoring"))
+def stream_model_scoring_job(spark, data_dir, parts=8):
+    """The rows come in the order of their arrival, in several micro-batches."""
+    folder = scratch(spark, "stream_scoring")
+    load_views(spark, data_dir).repartitionByRange(parts, "arrival_ts").write.parquet(f"{folder}/views")
+    return streams.stream_model_scoring(streams.page_view_stream(spark, f"{folder}/views", max_files_per_trigger=1), f"{folder}/work")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
