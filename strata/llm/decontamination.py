@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -151,6 +151,23 @@ def agreeing(windows: list) -> tuple[list[int], list[int]]:
     return [place for place, _ in fit], [place for place, pairs in fit if all(i == d for i, d in pairs)]
 
 
+def likely_pairs(found: DataFrame, items: DataFrame, share: float) -> DataFrame:
+    """``(d, t, i, k, v)``: documents and items, in one view, that may have ``share`` of the item's windows in common.
+
+    If an item needs m of its n windows, any n - m + 1 of them hold one that is found.  The windows that the fewest documents have are taken, so
+    a phrase that many questions and documents share brings no pairs together.
+    """
+    held = found.select("doc_id", "text_key", "view", "window").distinct().groupBy("view", "window").agg(F.count("*").alias("held"))
+    of_item = Window.partitionBy("item_id", "__item", "view")
+    needed = F.ceil(F.count("*").over(of_item) * F.lit(share))
+    rank = F.row_number().over(of_item.orderBy(F.coalesce("held", F.lit(0)), "window", "item_place"))
+    rare = (items.join(held, ["view", "window"], "left").select("*", rank.alias("rank"), (F.count("*").over(of_item) - needed + 1).alias("enough"))
+            .where("rank <= enough AND held > 0"))
+    return (found.select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), "view", "window").distinct()
+            .join(rare.select(F.col("item_id").alias("i"), F.col("__item").alias("k"), "view", "window"), ["view", "window"])
+            .select("d", "t", "i", "k", F.col("view").alias("v")).distinct())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """Pairs of documents and benchmark items they contain, parameters changed or not.
 
@@ -162,23 +179,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     items = (benchmark.select("item_id", F.xxhash64("text").alias("__item"), F.explode(windows_by(item_windows)(F.col("text"))).alias("w"))
              .select("item_id", "__item", "w.view", "w.window", F.col("w.place").alias("item_place"), F.col("w.slots").alias("item_slots"))
              .distinct().checkpoint())
+    all_items = items
     bits = items.select(F.pmod("window", F.lit(SKETCH_BITS)).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()  # at most SKETCH_BITS
     sketch = np.zeros(SKETCH_BITS, np.uint8)
     sketch[bits] = 1
     sizes = [tuple(r) for r in items.select("view", F.size("item_slots")).distinct().collect()]
     windows = windows_by(document_windows(sizes, np.packbits(sketch, bitorder="little")))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), windows(F.col("text")).alias("w"))
-    found = found.select("doc_id", "text_key", F.explode("w").alias("w")).select("doc_id", "text_key", "w.*")
+    found = found.select("doc_id", "text_key", F.explode("w").alias("w")).select("doc_id", "text_key", "w.*").checkpoint()
+    items = items.join(likely_pairs(found, items, share), [items["item_id"].eqNullSafe(F.col("i")), F.col("__item") == F.col("k"), F.col("view") == F.col("v")]).drop("i", "k", "v")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")), lambda p: p["i"] != 0)
     # One group per place where an item may begin in a document: its placeholders must agree with each other.
-    begun = (found.join(items, ["view", "window"])
+    same_text = found["doc_id"].eqNullSafe(F.col("d")) & (found["text_key"] == F.col("t"))
+    begun = (found.join(items, same_text & (found["view"] == items["view"]) & (found["window"] == items["window"])).drop(items["view"], items["window"])
              .groupBy("doc_id", "text_key", "item_id", "__item", "view", (F.col("place") - F.col("item_place")).alias("begin"))
              .agg(agreeing(F.collect_set(F.struct(F.col("item_place").alias("place"), pairs.alias("pairs")))).alias("fit")))
     count = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
     leaks = (begun.groupBy("doc_id", "text_key", "item_id", "__item", "view")
              .agg(count("fit.places").alias("found"), count("fit.same").alias("same"))
              .select("*", (F.col("same") < F.col("found")).alias("reworded")))
-    totals = items.groupBy("item_id", "__item", "view").agg(F.count_distinct("item_place").alias("windows"))
+    totals = all_items.groupBy("item_id", "__item", "view").agg(F.count_distinct("item_place").alias("windows"))
     same = leaks["item_id"].eqNullSafe(totals["item_id"]) & (leaks["__item"] == totals["__item"]) & (leaks["view"] == totals["view"])
     return (leaks.join(totals, same).where(F.col("found") >= F.col("windows") * F.lit(share))
             .groupBy("doc_id", "text_key", leaks["item_id"])

@@ -21,9 +21,14 @@ from strata.sources.tables import read_table
 QUEUE_PIECES = 4096
 
 
+def quoted(column: str) -> str:
+    """A column's name as Spark reads it, points and all."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def word_count(text: str = "text") -> Column:
     """Number of runs of characters other than blanks and line breaks; null has none."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(F.col(quoted(text)), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -62,10 +67,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
     size 0; a null source is a source.  Columns of ``docs`` with the names of added ones are replaced.
     """
     added = ("size", "source_size", "target", "taken", "finish_time")
-    kept = [c for c in docs.columns if c not in added or c in (text, source)]
-    rows = docs.select(*kept).withColumns({
-        "__size": word_count(text), "__source": F.col(source),
-        "__turn": F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", text, source) if c in kept])})
+    kept = [c for c in docs.columns if c.lower() not in added or c in (text, source)]
+    rows = docs.select(*map(quoted, kept)).withColumns({
+        "__size": word_count(text), "__source": F.col(quoted(source)),
+        "__turn": F.xxhash64(F.lit(seed), *[F.col(quoted(c)) for c in ("doc_id", text, source) if c in kept])})
     rows = rows.withColumn("__piece", F.pmod(F.shiftright("__turn", 32), F.lit(QUEUE_PIECES)))
     pieces = (rows.groupBy("__source", "__piece").agg(F.sum("__size").alias("__words"))
               .withColumn("__before", F.sum("__words").over(
@@ -84,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: f
     for k in range(passes):
         room = goal - F.col("__start") - F.col("__total") * k
         taken = taken + F.greatest(F.lit(0), F.least(F.col("__size"), room))
-    return rows.select(*[F.col(f"`{c}`") for c in kept if c not in added], F.col("__size").alias("size"),
+    return rows.select(*[F.col(quoted(c)) for c in kept if c.lower() not in added], F.col("__size").alias("size"),
                        F.col("__total").alias("source_size"), F.col("__target").alias("target"),
                        taken.cast("long").alias("taken"),
                        F.when(F.col("__target") > 0, (F.col("__start") + F.col("__size")) / F.col("__target")).alias("finish_time"))

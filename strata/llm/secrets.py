@@ -8,7 +8,7 @@ repositories and owners of the whole corpus.  No Python runs on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,25 @@ OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:bigint>"
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], piece: int = 256) -> Column:
+    """The values combined up to each place, from 0 on; ``combine`` is a sum or a maximum.
+
+    A list that grows is copied at each step, so lists grow to ``piece`` values only, each starting from 0, and the pieces are joined in the end.
+    """
+    zero = F.array(F.lit(0).cast("bigint"))
+    grow = lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x)))
+    numbers = lambda all_values: F.sequence(F.lit(0), F.greatest(F.floor((F.size(all_values) - 1) / piece), F.lit(0)))
+    pieces = bound(values, lambda v: F.transform(numbers(v), lambda k: F.aggregate(F.slice(v, (k * piece + 1).cast("int"), piece), zero, grow)))
+    joined = lambda p: F.arrays_zip(p.alias("own"), F.aggregate(p, zero, lambda done, own: grow(done, F.element_at(own, -1))).alias("before"))
+    return bound(pieces, lambda p: F.flatten(F.transform(F.slice(joined(p), F.lit(1), F.size(p)), lambda z: F.transform(
+        F.slice(z["own"], 2, piece), lambda x: combine(z["before"], x)))))
+
+
 def spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """All leftmost, non-overlapping matches as ``SPAN`` structs: code points from 0, end exclusive.
 
@@ -37,21 +56,18 @@ def spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    between = F.split(text, pattern, -1)
-    matches = F.arrays_zip(whole.alias("whole"), values.alias("value"), F.slice(between, 1, F.size(whole)).alias("gap"))
+    matches = F.transform(F.arrays_zip(whole.alias("whole"), values.alias("value"), F.split(text, pattern, -1).alias("gap")), lambda m: F.struct(
+        F.length(m["gap"]).cast("bigint").alias("gap"), F.length(m["whole"]).cast("bigint").alias("whole"), F.length(m["value"]).alias("size"),
+        F.xxhash64(m["value"]).alias("value")))
+    matches = F.filter(matches, lambda m: m["whole"].isNotNull())  # the text after the last match stands alone
 
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["gap"])
-        end = start + F.length(m["whole"])
-        span = F.struct(start.cast("bigint").alias("start"), F.lit(rank).alias("rank"), end.cast("bigint").alias("end"),
-                        F.lit(kind).alias("kind"), F.xxhash64(m["value"]).alias("value"))
-        long_enough = F.length(m["value"]) >= least
-        return F.struct(end.cast("bigint").alias("at"),
-                        F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda m: m["gap"] + m["whole"]), lambda a, b: a + b)
+        kept = F.filter(F.arrays_zip(found.alias("m"), ends.alias("end")), lambda z: z["m"]["size"] >= least)
+        return F.transform(kept, lambda z: F.struct((z["end"] - z["m"]["whole"]).alias("start"), F.lit(rank).alias("rank"), z["end"].alias("end"),
+                                                    F.lit(kind).alias("kind"), z["m"]["value"].alias("value")))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(matches, start, add, lambda s: s["spans"])).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(pattern)), bound(matches, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def candidate_spans(text: Column) -> Column:
@@ -95,17 +111,17 @@ def scan_secrets(docs: DataFrame, text: str = "text", repository: str = "source"
 
 def redact_secrets(scanned: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """Replace the live secrets in ``text`` by ``mark`` and drop ``secrets``; overlapping spans get one mark."""
-    def cut(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        gap = F.substring(F.col(text), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)).cast("int"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], F.array(gap, F.lit(mark)))).otherwise(state["out"]).alias("out"))
-
     live = F.filter("secrets", lambda s: s["live"])
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
-    done = F.aggregate(live, start, cut, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(F.col(text), s["at"] + 1, F.length(text))))
-    return scanned.withColumn(text, F.when(F.size(live) > 0, done).otherwise(F.col(text))).drop("secrets")
+
+    def cut(spans: Column) -> Column:
+        """The text before each span that starts after all earlier ones, a mark, and the text after the last."""
+        ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        both = bound(ends, lambda e: F.arrays_zip(spans.alias("s"), F.concat(F.array(F.lit(0).cast("bigint")), e).alias("at")))
+        piece = lambda z: F.when(z["s"].isNull(), F.substring(F.col(text), z["at"].cast("int") + 1, F.length(text))).when(
+            z["s"]["start"] >= z["at"], F.concat(F.substring(F.col(text), z["at"].cast("int") + 1, (z["s"]["start"] - z["at"]).cast("int")), F.lit(mark))).otherwise("")
+        return F.array_join(F.transform(both, piece), "")
+
+    return scanned.withColumn(text, F.when(F.size(live) > 0, bound(live, cut)).otherwise(F.col(text))).drop("secrets")
 
 
 def _joined(spans: Column) -> Column:

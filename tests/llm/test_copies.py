@@ -86,6 +86,17 @@ def test_only_clashing_values_are_discounted(spark):
     assert leaks(spark, docs, items) == {(0, 0): True, (1, 1): True}
 
 
+def test_a_common_phrase_brings_no_pairs_together(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    words = lambda: " ".join(f"w{i}" for i in rng.integers(0, 10**6, 20))
+    items = [f"Please choose the one right answer below {words()}" for _ in range(80)]
+    docs = [f"Please choose the one right answer below {words()}" for _ in range(80)] + [items[7]]
+    pairs, plain = [], decontamination.likely_pairs
+    monkeypatch.setattr(decontamination, "likely_pairs", lambda *a: pairs.append(plain(*a)) or pairs[0])
+    assert leaks(spark, docs, items) == {(80, 7): False}
+    assert pairs[0].select("d", "i").distinct().count() == 1
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(0)
     for _ in range(40):
