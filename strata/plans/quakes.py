@@ -24,6 +24,7 @@ from strata.plans.common import default_store, scratch
 from strata.sources.collections import (CSV_NULL_MARKER, read_collection, write_collection,
                                        write_partitioned)
 from strata.sources.tables import read_table, read_text_table
+from strata.streaming.runtime import path_exists
 from strata.operators.scalars import with_scalars
 
 CLEAN_COLUMNS = ["date", "latitude", "longitude", "type", "depth", "magnitude",
@@ -31,6 +32,9 @@ CLEAN_COLUMNS = ["date", "latitude", "longitude", "type", "depth", "magnitude",
 
 EARTH_KM = 6371.0
 
+# Where a version of the merged table names the files it was made of; Spark skips the folder when it reads the version.
+SOURCES = "_sources/files"
+
 # Magnitude classes as half-open ranges [low, high); the last is open-ended.
 MAGNITUDE_CLASSES = [("moderate", 5.0, 6.0), ("strong", 6.0, 7.0), ("major", 7.0, 8.0),
                      ("great", 8.0, None)]
@@ -302,14 +306,18 @@ def quake_change_log(raw: DataFrame) -> DataFrame:
         *CLEAN_COLUMNS, F.struct(F.col("__file").alias("file"), F.col("__row").alias("row")).alias("__seq"))
 
 
+def feed_files(raw: DataFrame) -> DataFrame:
+    """The feed's current files, each a hash of its path, size and time of change."""
+    return raw.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+
+
 def feed_fingerprint(raw: DataFrame) -> str:
-    """A name for the feed's current files, from their paths, sizes and times of change."""
-    files = raw.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-                       .alias("file")).distinct()
-    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    """A name for the feed's current files."""
+    return f"{(feed_files(raw).agg(F.bit_xor('file')).first()[0] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, batch: str | int, key: str = "id") -> DataFrame:
+def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, batch: str | int, key: str = "id",
+                  files: DataFrame | None = None) -> DataFrame:
     """Apply a change log to a persistent table keyed by ``key`` (last change wins).
 
     The table is kept as numbered versions under ``table_path``, each named
@@ -317,11 +325,18 @@ def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, batc
     nothing.  Otherwise the latest row per key of the latest version and the
     changes becomes the next version.  A merge interrupted before its version is
     complete leaves the previous version in force and can be repeated.
+
+    ``files`` are those that the changes come from.  If a file that the latest version was made of is no longer among them, the log was
+    replaced, and the table starts anew.
     """
     versions = complete_versions(spark, table_path)
+    number = int(versions[-1].split("-", 2)[1]) + 1 if versions else 0
+    if files is not None and versions:
+        made_of = os.path.join(table_path, versions[-1], SOURCES)
+        if not path_exists(spark, made_of) or not spark.read.parquet(made_of).join(files, "file", "left_anti").isEmpty():
+            versions = []
     if any(v.split("-", 2)[2] == str(batch) for v in versions):
         return spark.read.parquet(os.path.join(table_path, versions[-1]))
-    number = int(versions[-1].split("-", 2)[1]) + 1 if versions else 0
     changes = (changes.where(F.col(key).isNotNull())
                .withColumn("__seq", F.struct(F.lit(number).alias("version"), F.col("__seq").alias("place"))))
     if versions:
@@ -332,6 +347,8 @@ def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, batc
               .select(key, *[F.col(f"__v.{c}").alias(c) for c in cols], F.col("__v.__seq").alias("__seq")))
     target = os.path.join(table_path, f"version-{number:08d}-{batch}")
     merged.write.mode("overwrite").parquet(target)
+    if files is not None:
+        files.write.parquet(os.path.join(target, SOURCES))
     return spark.read.parquet(target)
 
 
@@ -349,7 +366,7 @@ def complete_versions(spark: SparkSession, table_path: str) -> list[str]:
 
 def quake_upsert_by_id(spark: SparkSession, raw: DataFrame, table_path: str, batch: str | int) -> DataFrame:
     """Merge the feed (a change log) into the detail table holding each id's current version."""
-    merged = merge_changes(spark, table_path, quake_change_log(raw), batch, key="id")
+    merged = merge_changes(spark, table_path, quake_change_log(raw), batch, key="id", files=feed_files(raw))
     return merged.select("id", "date", "latitude", "longitude", "type", "depth", "magnitude",
                          "magnitude_type", "year")
 

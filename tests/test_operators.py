@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ranking import rank_by_value, top_k_per_group
 from strata.operators.timeseries import asof_last, gap_sessions
+from strata.plans import quakes
 from strata.plans.quakes import check_same_rows, quake_partitioned_write, quake_upsert_by_id
 from strata.sources.collections import export_report_csv, publish_reports, read_report_csv
 
@@ -169,3 +170,18 @@ def test_connected_components_on_a_scrambled_chain(spark):
     got = {r.vertex: r.component for r in connected_components(df).collect()}
     assert all(got[v] == 101 for v in order)
     assert got[1] == got[2] == got[3] == 1 and got[50] == got[60] == 50
+
+
+def test_a_replaced_feed_leaves_nothing_behind(spark, small_dir, tmp_folder):
+    feed, table = os.path.join(tmp_folder, "feed"), os.path.join(tmp_folder, "merged")
+    rows = quakes.read_quake_feed(spark, small_dir)
+    ids = [r.id for r in rows.select("id").distinct().orderBy("id").limit(50).collect()]
+
+    def merged(wanted, mode):
+        rows.where(rows["id"].isin(wanted)).coalesce(1).write.mode(mode).parquet(feed)
+        raw = spark.read.parquet(feed)
+        return {r.id for r in quakes.quake_upsert_by_id(spark, raw, table, quakes.feed_fingerprint(raw)).collect()}
+
+    assert merged(ids[:30], "overwrite") == set(ids[:30])
+    assert merged(ids[30:], "append") == set(ids)  # a growing feed is merged
+    assert merged(ids[5:15], "overwrite") == set(ids[5:15])
