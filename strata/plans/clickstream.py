@@ -8,7 +8,7 @@ sink and checkpoint in a fresh folder under the shared checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.cosines import similar_columns
@@ -49,6 +49,19 @@ def closable_sessions(views: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS
                     "events", "closed")
 
 
+def visitor_retention(views: DataFrame) -> DataFrame:
+    """How many visitors come back so many days after their first one, by the day (UTC) of their first visit.
+
+    A user's different days are gathered before the shuffle, so a user with very many views costs no more than one seen daily.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_ts") / 86_400).cast("int"))
+    users = views.where("user_id IS NOT NULL AND event_ts IS NOT NULL").groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    visits = users.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("visitors"))
+    cohort = F.max("visitors").over(Window.partitionBy("first_day"))  # all of them came on day 0
+    return counts.select("first_day", "days_later", cohort.alias("cohort"), "visitors", (F.col("visitors") / cohort).alias("share"))
+
+
 def url_recommendations(views: DataFrame, k: int = 5, seed: int = 42, rank: int = 10) -> DataFrame:
     """Five pages per user from implicit view counts with alternating least squares.
 
@@ -95,6 +108,10 @@ def similar_pages_job(spark, data_dir):
     return similar_pages(load_views(spark, data_dir))
 
 
+def visitor_retention_job(spark, data_dir):
+    return visitor_retention(read_table(spark, data_dir, "page_views"))
+
+
 def page_sequences_job(spark, data_dir):
     return page_sequences(load_views(spark, data_dir))
 
@@ -284,3 +301,11 @@ SELECT a.url AS url_a, b.url AS url_b, count(*) / sqrt(any_value(na.n) * any_val
 FROM v a JOIN v b ON a.user_id = b.user_id AND a.url < b.url JOIN n na ON na.url = a.url JOIN n nb ON nb.url = b.url
 GROUP BY a.url, b.url HAVING similarity >= 0.1
 """
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(event_ts AS DATE) AS day FROM page_views),
+     f AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS first_day FROM d),
+     c AS (SELECT first_day, count(DISTINCT user_id) AS cohort FROM f GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, cohort, count(*) AS visitors, count(*) / cohort AS share
+FROM f JOIN c USING (first_day) GROUP BY first_day, day, cohort
+"""

@@ -95,6 +95,27 @@ def ledger_subtotals(statement: DataFrame) -> DataFrame:
     return agg.select("unit_id", "year", F.col("level").cast("int"), "revenue", "profit")
 
 
+def revenue_forecast(statement: DataFrame, year: int = 2023, memory: float = 0.5, prior: float = 3.0) -> DataFrame:
+    """Expected revenue of each unit and month of ``year`` from the years before, beside the recorded one.
+
+    A month's season is its mean share of a unit's usual month, over all units.  A unit's level is fitted to its own months,
+    a year counting ``memory`` times as much as the next.  What its own January, say, was above or below that is added in part: the mean of n years
+    counts n / (n + ``prior``).  Units without any revenue before ``year`` are left out; all others get twelve months.
+    """
+    past = statement.where((F.col("year") < year) & F.col("revenue").isNotNull()).select("unit_id", "year", "month", "revenue")
+    usual = F.avg("revenue").over(Window.partitionBy("unit_id", "year"))
+    season = past.withColumn("usual", usual).where("usual > 0").groupBy("month").agg(F.avg(F.col("revenue") / F.col("usual")).alias("season"))
+    season = F.broadcast(season)  # twelve rows
+    past = past.join(season, "month", "left").fillna(1.0, ["season"])
+    r, s, w = F.col("revenue"), F.col("season"), F.pow(F.lit(memory), F.lit(year - 1) - F.col("year"))
+    levels = past.groupBy("unit_id").agg(F.coalesce(F.try_divide(F.sum(w * r * s), F.sum(w * s * s)), F.avg(r)).alias("level"))
+    own = past.join(levels, "unit_id").groupBy("unit_id", "month").agg((F.sum(r - F.col("level") * s) / (F.count(r) + prior)).alias("own"))
+    months = levels.select("unit_id", "level", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    came = statement.where(F.col("year") == year).select("unit_id", "month", "revenue")
+    return (months.join(season, "month", "left").join(own, ["unit_id", "month"], "left").join(came, ["unit_id", "month"], "left")
+            .select("unit_id", "month", (F.col("level") * F.coalesce(s, F.lit(1.0)) + F.coalesce("own", F.lit(0.0))).alias("forecast"), "revenue"))
+
+
 def ledger_profile(ledger: DataFrame) -> DataFrame:
     return column_profile(ledger, ["revenue", "expenses"])
 
@@ -147,6 +168,10 @@ def ledger_profile_job(spark, data_dir):
     return ledger_profile(read_table(spark, data_dir, "ledger_months"))
 
 
+def revenue_forecast_job(spark, data_dir):
+    return revenue_forecast(load_statement(spark, data_dir))
+
+
 def ledger_report_job(spark, data_dir):
     return run_ledger_report(spark, data_dir)
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import strip_space
 from strata.operators.distributions import exact_quantiles
 from strata.plans.common import default_store
+from strata.plans.quakes import QUAKE_UPSERT_BY_ID_SQL, quake_upsert_by_id_job
 from strata.sources.collections import publish_reports, read_collection
 from strata.sources.tables import read_table
 from strata.operators.scalars import with_scalars
 
 VERTEX_COLUMNS = ["district_id", "dist_name", "polygon", "ring", "seq", "lon", "lat", "is_hole"]
+RING = ["district_id", "polygon", "ring"]
 CLASS_PROBS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
 
@@ -71,37 +73,41 @@ def poverty_colour_scale(districts: DataFrame) -> DataFrame:
     return j.select("district_id", "poverty", pos.alias("position"))
 
 
-def district_centroids(vertices: DataFrame) -> DataFrame:
-    """Area-weighted planar centroid and area of each district.
-
-    Per ring: drop a closing vertex equal to the first, close the ring, take the
-    shoelace area and centroid.  Holes weigh negatively.  A district of zero
-    area falls back to the mean of its vertices.
+def ring_edges(vertices: DataFrame) -> DataFrame:
+    """Each vertex of the closed rings with the next one (``__nlon``, ``__nlat``); a closing vertex equal to the first is dropped.
 
     Each vertex is paired with its successor by an equi-join on ``seq + 1``
     (vertices are numbered 1..n within a ring; a gap fails the job), so a ring
     of any size is spread over many tasks; only one summary row per ring is
     needed for the closing edge.
     """
-    ring = ["district_id", "polygon", "ring"]
-    v = vertices.select(*ring, "seq", "lon", "lat", "is_hole")
-    ends = v.groupBy(*ring).agg(
+    v = vertices.select(*RING, "seq", "lon", "lat", "is_hole")
+    ends = v.groupBy(*RING).agg(
         F.min_by(F.struct("lon", "lat"), "seq").alias("__first"),
         F.max_by(F.struct("lon", "lat"), "seq").alias("__lastv"),
         F.max("seq").alias("__last"), F.min("seq").alias("__min"), F.count(F.lit(1)).alias("__n"))
     numbered = (F.col("__min") == 1) & (F.col("__last") == F.col("__n"))
     closes = (F.col("__n") > 1) & (F.col("__lastv.lon") == F.col("__first.lon")) & (F.col("__lastv.lat") == F.col("__first.lat"))
-    ends = ends.select(*ring, F.col("__first.lon").alias("__lon0"), F.col("__first.lat").alias("__lat0"),
+    ends = ends.select(*RING, F.col("__first.lon").alias("__lon0"), F.col("__first.lat").alias("__lat0"),
                        F.when(numbered, F.when(closes, F.col("__last") - 1).otherwise(F.col("__last")))
                        .otherwise(F.raise_error(F.lit("ring vertices must be numbered 1..n"))).alias("__kept"))
-    v = v.join(ends, ring).where(F.col("seq") <= F.col("__kept"))
-    succ = v.select(*ring, (F.col("seq") - 1).alias("seq"), F.col("lon").alias("__slon"), F.col("lat").alias("__slat"))
-    v = v.join(succ, ring + ["seq"], "left")
+    v = v.join(ends, RING).where(F.col("seq") <= F.col("__kept"))
+    succ = v.select(*RING, (F.col("seq") - 1).alias("seq"), F.col("lon").alias("__slon"), F.col("lat").alias("__slat"))
+    v = v.join(succ, RING + ["seq"], "left")
     nxt_lon = F.when(F.col("seq") == F.col("__kept"), F.col("__lon0")).otherwise(F.col("__slon"))
     nxt_lat = F.when(F.col("seq") == F.col("__kept"), F.col("__lat0")).otherwise(F.col("__slat"))
-    v = v.select(*ring, "lon", "lat", "is_hole", nxt_lon.alias("__nlon"), nxt_lat.alias("__nlat"))
+    return v.select(*RING, "lon", "lat", "is_hole", nxt_lon.alias("__nlon"), nxt_lat.alias("__nlat"))
+
+
+def district_centroids(vertices: DataFrame) -> DataFrame:
+    """Area-weighted planar centroid and area of each district.
+
+    Per closed ring the shoelace area and centroid.  Holes weigh negatively.  A
+    district of zero area falls back to the mean of its vertices.
+    """
+    v = ring_edges(vertices)
     cross = F.col("lon") * F.col("__nlat") - F.col("__nlon") * F.col("lat")
-    rings = v.groupBy(*ring).agg(
+    rings = v.groupBy(*RING).agg(
         (F.sum(cross) / 2).alias("a"),
         F.sum((F.col("lon") + F.col("__nlon")) * cross).alias("sx"),
         F.sum((F.col("lat") + F.col("__nlat")) * cross).alias("sy"),
@@ -121,6 +127,44 @@ def district_centroids(vertices: DataFrame) -> DataFrame:
                     F.when(zero, F.col("my")).otherwise(F.col("wy") / F.col("area")).alias("lat"))
 
 
+def points_in_districts(points: DataFrame, vertices: DataFrame, cell: float = 0.5) -> DataFrame:
+    """``points`` (``lon``, ``lat`` and more columns, all rows different) with the ``district_id`` of each district that holds them.
+
+    A point is inside a ring when a ray eastwards crosses it an odd number of times, and in a district when it is inside a
+    ring that is no hole and in no hole of the same polygon.  Rings are cut into bands of ``cell`` degrees.  A point
+    meets only rings that reach both sides of it within its band, found by an equality join on grid cells, and of these only the edges in its band.
+    """
+    a, b = F.struct("lat", "lon"), F.struct(F.col("__nlat").alias("lat"), F.col("__nlon").alias("lon"))
+    edges = (ring_edges(vertices).where("lat <> __nlat").select(*RING, "is_hole", F.least(a, b).alias("__low"), F.greatest(a, b).alias("__high"))
+             .withColumn("__band", F.explode(F.sequence(F.floor(F.col("__low.lat") / cell), F.floor(F.col("__high.lat") / cell)))))
+    strips = edges.groupBy(*RING, "__band").agg(F.min(F.least("__low.lon", "__high.lon")).alias("__west"), F.max(F.greatest("__low.lon", "__high.lon")).alias("__east"))
+    strips = strips.withColumn("__column", F.explode(F.sequence(F.floor(F.col("__west") / cell), F.floor(F.col("__east") / cell))))
+    placed = points.withColumns({"__band": F.floor(F.col("lat") / cell), "__column": F.floor(F.col("lon") / cell)})
+    near = placed.join(strips, ["__band", "__column"]).where(F.col("lon").between(F.col("__west"), F.col("__east")))
+    slope = (F.col("__high.lon") - F.col("__low.lon")) / (F.col("__high.lat") - F.col("__low.lat"))
+    crossed = ((F.col("__low.lat") <= F.col("lat")) & (F.col("lat") < F.col("__high.lat"))
+               & (F.col("lon") < F.col("__low.lon") + (F.col("lat") - F.col("__low.lat")) * slope))
+    # One shuffle by point serves the three groupings.
+    rings = (near.join(edges, [*RING, "__band"]).repartition(*points.columns).groupBy(*points.columns, *RING)
+             .agg((F.count_if(crossed) % 2 == 1).alias("__inside"), F.bool_or("is_hole").alias("__hole")).where("__inside"))
+    polygons = rings.groupBy(*points.columns, "district_id", "polygon").agg(F.bool_or("__hole").alias("__hole")).where("NOT __hole")
+    return polygons.select(*points.columns, "district_id").distinct()
+
+
+def district_quake_exposure(quakes: DataFrame, vertices: DataFrame, measures: DataFrame) -> DataFrame:
+    """Number and greatest magnitude of the quakes inside each district, beside its population; districts without quakes stay.
+
+    Quakes at one place are summed up before they are located, so a swarm at one spot is a single row.
+    """
+    places = (quakes.where("longitude IS NOT NULL AND latitude IS NOT NULL").groupBy(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+              .agg(F.count(F.lit(1)).alias("quakes"), F.max("magnitude").alias("strongest")))
+    hit = points_in_districts(places, vertices).groupBy("district_id").agg(F.sum("quakes").alias("quakes"), F.max("strongest").alias("strongest"))
+    people = measures.groupBy(name_key("dist_name").alias("__key")).agg(F.max("population").alias("population"))
+    districts = vertices.groupBy("district_id").agg(F.min("dist_name").alias("dist_name")).withColumn("__key", name_key("dist_name"))
+    return (districts.join(hit, "district_id", "left").join(people, "__key", "left")
+            .select("district_id", "dist_name", F.coalesce("quakes", F.lit(0)).cast("bigint").alias("quakes"), "strongest", F.col("population").cast("bigint")))
+
+
 def district_poverty_map(vertices: DataFrame, measures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The vertex layer with poverty, and one row per district with class, scale position and label point."""
     layer = choropleth_table(vertices, measures)
@@ -169,6 +213,11 @@ def district_poverty_map_job(spark, data_dir):
     return run_district_map(spark, data_dir)
 
 
+def district_quake_exposure_job(spark, data_dir):
+    return district_quake_exposure(quake_upsert_by_id_job(spark, data_dir), read_table(spark, data_dir, "district_vertices"),
+                                   read_table(spark, data_dir, "district_measures"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 CHOROPLETH_TABLE_SQL = """
@@ -223,3 +272,19 @@ FROM ({POVERTY_QUANTILE_CLASSES_SQL}) c JOIN ({POVERTY_COLOUR_SCALE_SQL}) s ON c
 JOIN ({DISTRICT_CENTROIDS_SQL}) g ON g.district_id = c.district_id
 JOIN (SELECT DISTINCT district_id, dist_name FROM ({CHOROPLETH_TABLE_SQL})) n ON n.district_id = c.district_id
 """
+
+DISTRICT_QUAKE_EXPOSURE_SQL = f"""
+WITH k AS (SELECT *, lead(lon) OVER r AS nlon, lead(lat) OVER r AS nlat, first_value(lon) OVER r AS lon0, first_value(lat) OVER r AS lat0
+           FROM district_vertices WINDOW r AS (PARTITION BY district_id, polygon, ring ORDER BY seq)),
+     e AS (SELECT district_id, polygon, ring, is_hole, lon, lat, coalesce(nlon, lon0) AS nlon, coalesce(nlat, lat0) AS nlat FROM k),
+     q AS (SELECT id, longitude AS x, latitude AS y, magnitude FROM ({QUAKE_UPSERT_BY_ID_SQL}) u WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+     r AS (SELECT id, magnitude, district_id, polygon, ring, max(CAST(is_hole AS INTEGER)) AS hole
+           FROM q JOIN e ON (lat > y) <> (nlat > y) AND x < lon + (y - lat) * (nlon - lon) / (nlat - lat)
+           GROUP BY ALL HAVING count(*) % 2 = 1),
+     p AS (SELECT id, magnitude, district_id FROM r GROUP BY id, magnitude, district_id, polygon HAVING max(hole) = 0),
+     h AS (SELECT district_id, count(*) AS quakes, max(magnitude) AS strongest FROM (SELECT DISTINCT * FROM p) GROUP BY 1),
+     m AS (SELECT lower(regexp_replace(dist_name, '^\\s+|\\s+$', '', 'g')) AS name, max(population) AS population FROM district_measures GROUP BY 1),
+     d AS (SELECT district_id, min(dist_name) AS dist_name FROM district_vertices GROUP BY 1)
+SELECT d.district_id, d.dist_name, coalesce(quakes, 0) AS quakes, strongest, population
+FROM d LEFT JOIN h USING (district_id) LEFT JOIN m ON m.name = lower(regexp_replace(d.dist_name, '^\\s+|\\s+$', '', 'g'))
+"""
