@@ -113,18 +113,20 @@ def fit_languages(windows: np.ndarray, labels: np.ndarray, languages: list[str],
     return model
 
 
-def train_language_model(docs: DataFrame, max_rows: int = 3000, max_windows: int = 12_000) -> LanguageModel | None:
-    """Fit on the texts of at most about ``max_rows`` documents with a ``lang``, chosen by a hash; None without any.
+def train_language_model(docs: DataFrame, rows_each: int = 750, bytes_each: int = 16 << 20, max_windows: int = 12_000) -> LanguageModel | None:
+    """Fit on documents with a ``lang``, chosen by a hash; None without any.
 
-    ``max_windows`` of their windows are used, each language as often as the others.
+    Each language gives all its documents or, if it has more, about ``rows_each`` of them and at most about ``bytes_each`` of text, so rare ones are
+    learned on tables of any size.  ``max_windows`` of their windows are used, each language as often as the others.
     """
     known = docs.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "text", "lang")
-    share = min(1.0, max_rows / max(1, known.count()))
-    rows = known.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000)).select("text", "lang").toArrow()
+    excess = F.greatest(F.count("*") / rows_each, F.sum(F.octet_length("text")) / bytes_each)
+    sizes = F.broadcast(known.groupBy("lang").agg(excess.alias("excess")))  # a row for each output of the model
+    rows = (known.join(sizes, "lang").where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) * F.col("excess") < 1_000_000)
+            .select("text", "lang", F.octet_length("text").alias("size")).toArrow())
     if not rows.num_rows:
         return None
-    order = np.argsort(np.array(pc.binary_length(rows["text"])), kind="stable")  # the same rows in whatever order they came
-    rows = rows.take(order)
+    rows = rows.sort_by([(c, "ascending") for c in ("size", "text", "lang")])  # the same rows in whatever order they came
     languages = sorted(pc.unique(rows["lang"]).to_pylist())
     label = np.searchsorted(languages, rows["lang"].to_pylist())
     found = [(w, label[first + row]) for first, _, data, offsets in texts.chunks(rows["text"].combine_chunks())
