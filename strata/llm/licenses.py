@@ -34,6 +34,13 @@ NOTICES = (
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "has waived all copyright and related or neighboring rights"),
+    *((label, f"{terms} {version}") for version in ("3.0", "4.0") for label, terms in (
+        ("cc-by", "Commons Attribution"), ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+        ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-sa", "Attribution-ShareAlike"))),
 )
 #: (label, phrase): a mention of the name alone.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
