@@ -1,10 +1,10 @@
 """Distribution statistics: exact quantiles, box plots, histograms, densities, smoothers.
 
-Exact quantiles are computed from (value, frequency) pairs: rows are first
-pre-aggregated to one row per distinct value and group, which Spark combines
-map-side, and only then handed to ``percentile`` with its frequency argument.
-A hot group therefore costs memory in proportion to its *distinct* values, not
-its rows.  Quantiles interpolate linearly between order statistics at position
+Everything is computed from (value, frequency) pairs: one read of the rows
+pre-aggregates them to one row per distinct value and group, which Spark combines
+map-side.  The pairs are sorted over all tasks, each of which adds up its own part
+and starts from the sums of those before it, so a hot group spreads over many
+tasks.  Quantiles interpolate linearly between order statistics at position
 (n - 1) p, the usual "type 7" definition.
 
 Kernel densities and kernel smoothers evaluate on a bounded grid.  Instead of
@@ -47,101 +47,71 @@ def value_counts(df: DataFrame, by: list[str] | str, value: str) -> DataFrame:
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("__freq")))
 
 
-def exact_quantiles(df: DataFrame, by: list[str] | str, value: str,
-                    probs: list[float], names: list[str], accuracy: int = 10_000) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group, plus ``n``, without holding a group in one task.
+def ranked_values(counts: DataFrame, by: list[str], value: str) -> DataFrame:
+    """``value_counts`` with ``__upto``, the group's rows at or below each value, and ``n``, all its rows."""
+    checkpoint_root(counts.sparkSession)
+    counts = counts.repartitionByRange(*by, value).withColumn("__part", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*by)
+    before = F.sum("__rows").over(group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = (counts.groupBy(*by, "__part").agg(F.sum("__freq").alias("__rows"))
+             .select(*by, "__part", F.coalesce(before, F.lit(0)).alias("__before"), F.sum("__rows").over(group).alias("n")))
+    in_part = F.sum("__freq").over(Window.partitionBy(*by, "__part").orderBy(value))
+    return null_safe_join(counts, parts, [*by, "__part"]).select(*by, value, "__freq", "n", (F.col("__before") + in_part).alias("__upto"))
 
-    A Greenwald-Khanna sketch per group (``percentile_approx``, merged
-    map-side) brackets each target rank between two values whose ranks are
-    within n / ``accuracy`` of it.  Rows are then counted below each bracket,
-    and only the distinct values inside the bracket are ranked exactly, so the
-    work on any one group shrinks by a factor of about ``accuracy`` / 6.  Groups of
-    at most 4 x ``accuracy`` rows are ranked whole (their distinct values are few).
-    """
+
+def quantiles_of(ranked: DataFrame, by: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
+    """Interpolated quantiles per group of ``ranked_values``, plus ``n``."""
+    def quantile(p: float) -> Column:
+        position = (F.col("n") - 1) * F.lit(float(p))
+        low, high = (F.min(F.when(F.col("__upto") > edge, F.col(value))) for edge in (F.floor(position), F.ceil(position)))
+        return low + (position - F.floor(position)) * (high - low)
+
+    return ranked.groupBy(*by, "n").agg(*[quantile(p).alias(name) for p, name in zip(probs, names, strict=True)]).select(*by, "n", *names)
+
+
+def exact_quantiles(df: DataFrame, by: list[str] | str, value: str, probs: list[float], names: list[str]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, plus ``n``, without holding a group in one task."""
     by = _cols(by)
-    v = F.col("__v")
-    data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
-    margin = 3.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - margin), min(1.0, p + margin)]
-    sketch = data.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(v, F.array(*[F.lit(e) for e in edges]), accuracy).alias("__b"))
-    j = null_safe_join(data, sketch, by)
-    # Small groups (n <= 4 * accuracy) are ranked whole; larger ones have slack for rounding.
-    large = F.col("n") > F.lit(4 * accuracy)
-    entries = []
-    for i in range(len(probs)):
-        lo = F.when(large, F.col("__b")[2 * i])
-        hi = F.when(large, F.col("__b")[2 * i + 1])
-        below = lo.isNotNull() & (v < lo)
-        inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-        # A row below the bracket is counted under a NULL value, which sorts first.
-        entries.append(F.when(below | inside, F.struct(F.lit(i).alias("i"),
-                                                       F.when(inside, v).alias("v"))))
-    cands = (j.select(*by, "n", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("__e"))
-             .groupBy(*by, "n", F.col("__e.i").alias("__i"), F.col("__e.v").alias("__v"))
-             .agg(F.count(F.lit(1)).alias("__f")))
-    reach = F.sum("__f").over(Window.partitionBy(*by, "__i").orderBy(F.col("__v").asc_nulls_first())
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    p_of = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("__i") + 1)
-    pos = (F.col("n") - 1) * p_of
-    t = cands.select(*by, "n", "__i", "__v", reach.alias("__reach"), F.floor(pos).alias("__r0"),
-                     F.ceil(pos).alias("__r1"), (pos - F.floor(pos)).alias("__frac"))
-    picked = t.groupBy(*by, "n", "__i").agg(
-        F.min(F.when(F.col("__v").isNotNull() & (F.col("__reach") > F.col("__r0")), v)).alias("__v0"),
-        F.min(F.when(F.col("__v").isNotNull() & (F.col("__reach") > F.col("__r1")), v)).alias("__v1"),
-        F.first("__frac").alias("__frac"))
-    q = F.col("__v0") + F.col("__frac") * (F.col("__v1") - F.col("__v0"))
-    return (picked.groupBy(*by, "n").agg(*[F.max(F.when(F.col("__i") == i, q)).alias(nm)
-                                           for i, nm in enumerate(names)])
-            .select(*by, F.col("n").cast("bigint").alias("n"), *names))
+    return quantiles_of(ranked_values(value_counts(df, by, value), by, value), by, value, probs, names)
+
+
+def moments_of(counts: DataFrame, by: list[str], value: str) -> DataFrame:
+    """``n, __mean, __sd, __min, __max`` per group of ``value_counts``: the mean first, then squared deviations from it."""
+    v, f = F.col(value), F.col("__freq")
+    first = counts.groupBy(*by).agg(F.sum(f).alias("n"), (F.sum(f * v) / F.sum(f)).alias("__mean"), F.min(v).alias("__min"), F.max(v).alias("__max"))
+    spread = (null_safe_join(counts.select(*by, value, "__freq"), first.select(*by, "__mean"), by).groupBy(*by)
+              .agg(F.sum(f * F.pow(v - F.col("__mean"), 2)).alias("__ss")))
+    return null_safe_join(first, spread, by).select(
+        *by, "n", "__mean", F.when(F.col("n") > 1, F.sqrt(F.col("__ss") / (F.col("n") - 1))).alias("__sd"), "__min", "__max")
 
 
 def boxplot_stats(df: DataFrame, by: list[str] | str, value: str) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and outlier counts per group."""
     by = _cols(by)
-    vc = value_counts(df, by, value)
-    stats = exact_quantiles(df, by, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    stats = (stats.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-                  .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    joined = null_safe_join(vc, stats, by)
-    v = F.col(value)
-    inside_lo = v >= F.col("__lo")
-    inside_hi = v <= F.col("__hi")
-    whiskers = joined.groupBy(*by).agg(
-        F.min(F.when(inside_lo, v)).alias("lower_whisker"),
-        F.max(F.when(inside_hi, v)).alias("upper_whisker"),
-        F.sum(F.when(~inside_lo | ~inside_hi, F.col("__freq")).otherwise(0)).alias("outliers"))
-    out = null_safe_join(stats.drop("__lo", "__hi"), whiskers, by)
-    return out.select(*by, F.col("n").cast("bigint"), "q1", "median", "q3",
-                      "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint"))
+    ranked = ranked_values(value_counts(df, by, value), by, value)
+    stats = quantiles_of(ranked, by, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v, inside = F.col(value), F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    return (null_safe_join(ranked.select(*by, value, "__freq"), stats, by).groupBy(*by, "n", "q1", "median", "q3")
+            .agg(F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
+                 F.sum(F.when(~inside, F.col("__freq")).otherwise(0)).cast("bigint").alias("outliers")))
 
 
 def column_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Min, quartiles, mean, max, sample sd and missing count of each numeric column.
-
-    One pass for the moments and one per column for the exact quartiles, then
-    the per-column rows are stacked into a long table.
-    """
-    parts = []
-    for c in columns:
-        moments = df.agg(F.count(F.lit(1)).alias("rows"),
-                         F.count_if(F.col(c).isNull()).alias("missing"),
-                         F.min(c).alias("min"), F.avg(c).alias("mean"),
-                         F.max(c).alias("max"), F.stddev_samp(c).alias("sd"))
-        qs = exact_quantiles(df.select(F.lit(c).alias("__column"), c), "__column", c,
-                             [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("__column", "n")
-        # Both sides are single-row aggregates, so the product is one row.
-        row = with_scalars(moments, qs)
-        parts.append(row.select(F.lit(c).alias("column"), F.col("rows").cast("bigint"),
-                                F.col("missing").cast("bigint"), "min", "q1", "median", "mean",
-                                "q3", "max", "sd"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Min, quartiles, mean, max, sample sd and missing count of each numeric column, from one read of the table."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    cells = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "column", "value")
+    cells = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__freq")).checkpoint()
+    rows = cells.groupBy("column").agg(F.sum("__freq").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("__freq"))).alias("missing"))
+    known = ranked_values(cells.where("value IS NOT NULL"), ["column"], "value")
+    quartiles = quantiles_of(known, ["column"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+    out = spark.createDataFrame([(c,) for c in columns], "column string")
+    for part in (rows, moments_of(known, ["column"], "value"), quartiles):
+        out = out.join(part, "column", "left")
+    count = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "missing")]
+    return out.select("column", *count, F.col("__min").alias("min"), "q1", "median", F.col("__mean").alias("mean"), "q3",
+                      F.col("__max").alias("max"), F.col("__sd").alias("sd"))
 
 
 def histogram_stacked(df: DataFrame, value: str, width: float, stack_by: str) -> DataFrame:
@@ -184,17 +154,11 @@ def kernel_density(df: DataFrame, by: str, value: str, points: int = 512,
     the grid points within ``reach`` bandwidths (the Gaussian beyond 8 sd is
     below 1e-14 of its peak), so work is bounded per value.
     """
-    vc = value_counts(df, [by], value)
     v = F.col(value)
-    quart = exact_quantiles(df, [by], value, [0.25, 0.75], ["__q1", "__q3"]).drop("n")
-    # Moments from the (value, frequency) table: a mean first, then squared deviations from it.
-    first = vc.groupBy(by).agg(F.sum("__freq").alias("n"), (F.sum(F.col("__freq") * v) / F.sum("__freq")).alias("__mean"),
-                               F.min(v).alias("__min"), F.max(v).alias("__max"))
-    spread_ = (null_safe_join(vc, first.select(by, "__mean"), [by]).groupBy(by)
-               .agg(F.sum(F.col("__freq") * F.pow(v - F.col("__mean"), 2)).alias("__ss")))
-    moments = null_safe_join(first, spread_, [by]).select(
-        by, F.col("n"), F.when(F.col("n") > 1, F.sqrt(F.col("__ss") / (F.col("n") - 1))).alias("__sd"),
-        "__min", "__max")
+    vc = ranked_values(value_counts(df, [by], value), [by], value)
+    quart = quantiles_of(vc, [by], value, [0.25, 0.75], ["__q1", "__q3"]).drop("n")
+    vc = vc.select(by, value, "__freq")
+    moments = moments_of(vc, [by], value)
     stats = null_safe_join(moments, quart, [by])
     stats = stats.where((F.col("n") >= 2) & (F.col("__sd") > 0))
     stats = stats.withColumn("h", silverman_bandwidth(F.col("n"), F.col("__sd"),

@@ -152,7 +152,7 @@ def test_exact_quantiles_small_large_and_tied_groups(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
     # accuracy 1000 makes the 5000-row group take the sketch-bracketed path.
-    got = {r.g: r for r in exact_quantiles(df, "g", "v", probs, [f"q{i}" for i in range(6)], accuracy=1000).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "g", "v", probs, [f"q{i}" for i in range(6)]).collect()}
     for g in ("big", "tiny", "ties", "one"):
         xs = np.array([v for k, v in rows if k == g and v is not None])
         for i, p in enumerate(probs):
