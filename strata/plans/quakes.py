@@ -23,7 +23,7 @@ from strata.operators.ranking import rank_by_value
 from strata.plans.common import default_store, scratch
 from strata.sources.collections import (CSV_NULL_MARKER, read_collection, write_collection,
                                        write_partitioned)
-from strata.sources.tables import read_table, read_text_table
+from strata.sources.tables import feed_files, feed_fingerprint, read_table, read_text_table
 from strata.streaming.runtime import path_exists
 from strata.operators.scalars import with_scalars
 
@@ -306,16 +306,6 @@ def quake_change_log(raw: DataFrame) -> DataFrame:
         *CLEAN_COLUMNS, F.struct(F.col("__file").alias("file"), F.col("__row").alias("row")).alias("__seq"))
 
 
-def feed_files(raw: DataFrame) -> DataFrame:
-    """The feed's current files, each a hash of its path, size and time of change."""
-    return raw.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
-
-
-def feed_fingerprint(raw: DataFrame) -> str:
-    """A name for the feed's current files."""
-    return f"{(feed_files(raw).agg(F.bit_xor('file')).first()[0] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
 def merge_changes(spark: SparkSession, table_path: str, changes: DataFrame, batch: str | int, key: str = "id",
                   files: DataFrame | None = None) -> DataFrame:
     """Apply a change log to a persistent table keyed by ``key`` (last change wins).

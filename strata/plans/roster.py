@@ -15,7 +15,7 @@ from strata.functions.parsing import format_dmy, parse_decimal, parse_dmy, parse
 from strata.operators.ranking import rank_by_value
 from strata.operators.distributions import null_safe_join
 from strata.operators.scalars import with_scalars
-from strata.plans.common import default_store, scratch
+from strata.plans.common import default_store, published_reports, scratch
 from strata.sources.collections import (export_report_csv, publish_reports, read_collection,
                                        read_report_csv)
 from strata.sources.tables import read_text_table
@@ -288,8 +288,7 @@ def roster_etl_job(spark, data_dir):
 
 
 def report_sql_queries_job(spark, data_dir):
-    store = default_store(spark, data_dir)
-    run_roster_etl(spark, data_dir, store)
+    store = published_reports(spark, data_dir, run_roster_etl, "roster")
     return report_sql(spark, store, CAMPUS_HEADCOUNT_POSITIONS_SQL,
                       ["roster_headcounts", "campus_coordinates"])
 
