@@ -2,9 +2,11 @@
 
 Vectors are dealt to blocks by their nearest pivot.  Each block gets a cover tree:
 nested levels of nodes with halving radii.  For every two blocks whose balls
-are close enough, one task walks both trees at once and drops a pair of nodes
+are close enough, both trees are walked at once, and a pair of nodes is dropped
 as soon as their covering radii show that no pair below can reach the
-threshold.  All pairs that do are found, and none below it.
+threshold.  All pairs that do are found, and none below it.  A task takes a tile
+of such pairs, so a block is sent to a number of tasks that doesn't grow with
+the number of blocks until tiles have their full size.
 
 Equal vectors are one node with a weight.  Tasks return sums and spanning
 trees, never pairs.
@@ -13,6 +15,7 @@ trees, never pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from strata.session import checkpoint_root
 from strata.sources.tables import read_table
 
 BLOCK_ROWS, MAX_PIVOTS = 4096, 1024
+#: Tiles on a side that blocks are dealt to, and the most blocks on a side of a tile.
+TILES, TILE_BLOCKS = 16, 16
 #: Radii of the tree's levels for unit vectors, from the top.
 RADII = (1.0, 0.5, 0.25)
 #: Node pairs whose distances are worked out at once.
@@ -107,10 +112,15 @@ def near_nodes(a: np.ndarray, ra: np.ndarray, b: np.ndarray, rb: np.ndarray, lim
 
 
 def close_pairs(left: Tree, right: Tree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of all pairs of points with at least that cosine, by walking both trees from the top."""
+    """Places of all pairs of points with at least that cosine, by walking both trees down.
+
+    The walk begins below levels that hardly group anything: their few wide nodes would be near to all others.
+    """
     limit, last = np.sqrt(2 - 2 * cosine), len(RADII)
-    (a, ra, _), (b, rb, _) = left.levels[0], right.levels[0]
-    todo = [(0, *near_nodes(left.points[a], ra, right.points[b], rb, limit))]
+    pairs = [len(a) * len(b) for (a, _, _), (b, _, _) in zip(left.levels, right.levels, strict=True)]
+    top = next((level for level in range(last) if 4 * pairs[level] <= pairs[last]), last)
+    (a, ra, _), (b, rb, _) = left.levels[top], right.levels[top]
+    todo = [(top, *near_nodes(left.points[a], ra, right.points[b], rb, limit))]
     while todo:
         level, p, q = todo.pop()
         if level == last:
@@ -183,30 +193,37 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     ends = balls.select(F.col("block").alias("other"), F.col("unit").alias("unit_b"), F.col("reach").alias("reach_b"))
     pairs = (others.join(ends, "other").where(gap("unit", "unit_b") <= F.col("reach") + F.col("reach_b") + F.lit(limit + 1e-9))
              .select(F.col("block").alias("a"), F.col("other").alias("b")).checkpoint())
-    sides = pairs.select("a", "b", F.col("a").alias("block")).union(pairs.where("a < b").select("a", "b", F.col("b").alias("block")))
+    side = min(TILE_BLOCKS, max(1, ((last or 0) + 1) // TILES))
+    tiles = pairs.select(F.floor(F.col("a") / side).alias("a"), F.floor(F.col("b") / side).alias("b")).distinct()
+    sides = tiles.select("a", "b", F.col("a").alias("tile")).union(tiles.where("a < b").select("a", "b", F.col("b").alias("tile")))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["a", "b"]):
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 part = table.slice(start, end - start)
-                node, copies, points = part["node"].to_numpy(), part["copies"].to_numpy(), units_of(part)
-                parents = [part[c].to_numpy() for c in ("top", "middle", "low")]
-                cut = int((part["block"].to_numpy() == part["a"].to_numpy()).sum())
-                alone = cut == len(node)
-                left = Tree(points[:cut], [p[:cut] for p in parents])
-                right = left if alone else Tree(points[cut:], [p[cut:] for p in parents])
+                node, copies, block = (part[c].to_numpy() for c in ("node", "copies", "block"))
+                tile, first = (part["a"][0].as_py(), part["b"][0].as_py()), np.flatnonzero(np.diff(block, prepend=-1))
+                planted = []
+                for begin, size in zip(first, np.diff(first, append=len(block)), strict=True):
+                    rows = part.slice(begin, size)
+                    planted.append((begin, block[begin] // side, rows["reach"][0].as_py(), Tree(units_of(rows), [rows[c].to_numpy() for c in ("top", "middle", "low")])))
                 forest, links = Forest(len(node)), np.zeros(len(node), np.int64)
-                for p, q in close_pairs(left, right, cosine):
-                    if alone:
-                        p, q = p[p < q], q[p < q]
-                    else:
-                        q = q + cut
-                    links += np.bincount(p, copies[q], len(node)).astype(np.int64) + np.bincount(q, copies[p], len(node)).astype(np.int64)
-                    forest.join(p, q)
+                for (i, of_left, reach, left), (j, of_right, reach_b, right) in combinations_with_replacement(planted, 2):
+                    if (of_left, of_right) != tile or left.points.shape[1] != right.points.shape[1]:
+                        continue
+                    if np.linalg.norm(left.points[0] - right.points[0]) > reach + reach_b + limit + 1e-9:
+                        continue
+                    for p, q in close_pairs(left, right, cosine):
+                        if i == j:
+                            p, q = p[p < q], q[p < q]
+                        if len(p):
+                            p, q = p + i, q + j
+                            links += np.bincount(p, copies[q], len(node)).astype(np.int64) + np.bincount(q, copies[p], len(node)).astype(np.int64)
+                            forest.join(p, q)
                 some = np.flatnonzero(links)
                 yield pa.record_batch({"node": node[some], "links": links[some], "peer": node[forest.root[some]]})
 
-    found = (trees.join(sides, "block").repartition("a", "b").sortWithinPartitions("a", "b", "block", "place")
+    found = (trees.withColumn("tile", F.floor(F.col("block") / side)).join(sides, "tile").repartition("a", "b").sortWithinPartitions("a", "b", "block", "place")
              .mapInArrow(walk, "node long, links long, peer long").checkpoint())
     classes = connected_components(found.select(F.col("node").alias("src"), F.col("peer").alias("dst")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import decontamination, repeats, similarity, vectors
@@ -130,3 +131,36 @@ def test_near_vectors_match_brute_force(spark, size):
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     assert got.n_links[:400].tolist() == links[:400].tolist() and got.n_links[406:].tolist() == links[400:].tolist()
     assert (got.n_links[400:406] == 0).all() and (got.component_id[400:406] == got.index[400:406]).all()
+
+
+def test_near_vectors_match_brute_force_over_tiles_of_blocks(spark, monkeypatch):
+    for name, value in (("BLOCK_ROWS", 16), ("TILES", 3), ("TILE_BLOCKS", 4)):
+        monkeypatch.setattr(vectors, name, value)
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(40, 8))[rng.integers(0, 40, 300)] + rng.normal(size=(300, 8)) * 0.2
+    got = vectors.link_vectors(spark.createDataFrame(enumerate(points.tolist()), "vec_id long, embedding array<double>")).toPandas().sort_values("vec_id")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    reached = near
+    while (further := reached @ reached).sum() > reached.sum():
+        reached = further
+    assert got.n_links.tolist() == (near.sum(1) - 1).tolist()
+    assert got.component_id.tolist() == reached.argmax(1).tolist()
+
+
+def test_few_wide_nodes_do_not_widen_the_walk(monkeypatch):
+    """Among vectors in all directions, a few groups must not make their nodes meet all others' points."""
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(1200, 64))
+    points[:200] = points[200:220].repeat(10, 0) + rng.normal(size=(200, 64)) * 0.6
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    compared = []
+    einsum = np.einsum
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: compared.append(len(a)) or einsum(how, a, b))
+    batch = pa.record_batch({"block": np.zeros(1200, np.int64), "node": np.arange(1200), "copies": np.ones(1200, np.int64),
+                             "unit": pa.array([p.tobytes() for p in points], pa.binary())})
+    rows = pa.Table.from_batches(vectors.plant(iter([batch])))
+    tree = vectors.Tree(vectors.units_of(rows), [rows[c].to_numpy() for c in ("top", "middle", "low")])
+    found = sum(len(p) for p, _ in vectors.close_pairs(tree, tree, 0.9))
+    assert found == (points @ points.T >= 0.9).sum()
+    assert sum(compared) < 20 * 1200
