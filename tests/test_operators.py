@@ -185,3 +185,11 @@ def test_a_replaced_feed_leaves_nothing_behind(spark, small_dir, tmp_folder):
     assert merged(ids[:30], "overwrite") == set(ids[:30])
     assert merged(ids[30:], "append") == set(ids)  # a growing feed is merged
     assert merged(ids[5:15], "overwrite") == set(ids[5:15])
+
+
+def test_merged_rows_carry_no_paths(spark, tmp_path):
+    spark.createDataFrame([("a", "1"), ("a", "2")], "id string, magnitude string").coalesce(1).write.parquet(str(tmp_path / "feed"))
+    raw = spark.read.parquet(str(tmp_path / "feed"))
+    feed = raw.select("*", *[F.lit(None).cast("string").alias(c) for c in ("date", "latitude", "longitude", "type", "depth", "magnitude_type")])
+    assert quakes.quake_change_log(feed).schema["__seq"].dataType.simpleString() == "bigint"
+    assert [r.magnitude for r in quake_upsert_by_id(spark, feed, str(tmp_path / "merged"), "first").collect()] == [2.0]
