@@ -193,3 +193,8 @@ def test_merged_rows_carry_no_paths(spark, tmp_path):
     feed = raw.select("*", *[F.lit(None).cast("string").alias(c) for c in ("date", "latitude", "longitude", "type", "depth", "magnitude_type")])
     assert quakes.quake_change_log(feed).schema["__seq"].dataType.simpleString() == "bigint"
     assert [r.magnitude for r in quake_upsert_by_id(spark, feed, str(tmp_path / "merged"), "first").collect()] == [2.0]
+
+
+def test_rows_with_nulls_in_different_columns_have_different_fingerprints(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None)], "x string, y string")
+    assert rows.select(*quakes.fingerprint(["x", "y"])).distinct().count() == 4
