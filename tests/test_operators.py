@@ -198,3 +198,9 @@ def test_merged_rows_carry_no_paths(spark, tmp_path):
 def test_rows_with_nulls_in_different_columns_have_different_fingerprints(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", None)], "x string, y string")
     assert rows.select(*quakes.fingerprint(["x", "y"])).distinct().count() == 4
+
+
+def test_a_swapped_value_is_found_in_a_copy(spark):
+    source = spark.createDataFrame([(1, "a"), (2, "b"), (2, None)], "k int, v string")
+    with pytest.raises(ValueError, match="swapped$"):
+        check_same_rows(source, {"same": source, "swapped": spark.createDataFrame([(1, "b"), (2, "a"), (2, None)], "k int, v string")})
