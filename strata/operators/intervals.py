@@ -1,40 +1,27 @@
 """Joining points to the intervals that hold them, as an equality join.
 
-An interval is cut into blocks of 1, 2, 4, ... units that start at multiples of their size.  Even a very long one has only two blocks of each size at most,
-and they don't overlap.  A point lies in one block of each size, so it meets an interval at most once, and Spark shuffles both sides by block.
+Time is cut into blocks of 1, 2, 4, ... units.  An interval takes the largest size that is no longer than itself, so it touches three blocks at most.  A point
+lies in one block of each size that any interval takes: a single one if all are about as long.  Spark shuffles both sides by block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def blocks(first: Column, last: Column, levels: int) -> Column:
-    """``(level, block)`` structs that cover the whole units from ``first`` to ``last``; ``levels`` is the bit length of the longest range."""
-    def full(level: int) -> tuple[Column, Column]:
-        return F.shiftright(first + ((1 << level) - 1), level), F.shiftright(last + 1, level) - 1
-
-    def alone(level: int) -> Column:
-        """Full blocks that don't lie in a larger full one: the first or the last."""
-        (low, high), (above_low, above_high) = full(level), full(level + 1)
-        own = F.filter(F.array_distinct(F.array(low, high)), lambda b: b.between(low, high) & ~F.shiftright(b, 1).between(above_low, above_high))
-        return F.transform(own, lambda b: F.struct(F.lit(level).alias("level"), b.alias("block")))
-
-    return F.flatten(F.array(*map(alone, range(levels))))
-
-
 def join_intervals(points: DataFrame, intervals: DataFrame, at: str, first: str, last: str, on: tuple[str, ...] = ()) -> DataFrame:
     """All pairs of a point and an interval with ``first <= at <= last`` and equal values in the columns ``on``.
 
     The three are whole numbers, such as days or seconds.  Rows without them, and intervals that end before they begin, have no partner.
     Other columns of both sides follow; their names must differ.
     """
-    intervals = intervals.where(F.col(first) <= F.col(last))
-    longest = intervals.agg(F.max(F.col(last) - F.col(first) + 1)).first()[0] or 1
-    levels = int(longest).bit_length()
+    begin, end = F.col(first).cast("bigint"), F.col(last).cast("bigint")
+    intervals = intervals.where(begin <= end).withColumn("level", F.length(F.bin(end - begin + 1)) - 1)
+    levels = sorted(row.level for row in intervals.select("level").distinct().collect()) or [0]  # 64 at most
     place = F.col(at).cast("bigint")
-    in_blocks = F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright(place, k).alias("block")) for k in range(levels)])
+    in_blocks = F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright(place, k).alias("block")) for k in levels])
     points = points.where(F.col(at).isNotNull()).select("*", F.inline(in_blocks))
-    intervals = intervals.select("*", F.inline(blocks(F.col(first).cast("bigint"), F.col(last).cast("bigint"), levels)))
-    return points.join(intervals, [*on, "level", "block"]).drop("level", "block")
+    touched = F.sequence(*[F.call_function("shiftright", side, F.col("level")) for side in (begin, end)])
+    pairs = points.join(intervals.withColumn("block", F.explode(touched)), [*on, "level", "block"])
+    return pairs.where(F.col(at).between(F.col(first), F.col(last))).drop("level", "block")

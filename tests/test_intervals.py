@@ -25,3 +25,11 @@ def test_points_meet_all_intervals_that_hold_them_once(spark):
 def test_no_intervals(spark):
     points = spark.createDataFrame([(1,)], "at int")
     assert join_intervals(points, spark.createDataFrame([], "first int, last int"), "at", "first", "last").isEmpty()
+
+
+def test_points_are_not_repeated_for_intervals_of_one_length(spark):
+    points = spark.range(100).withColumnRenamed("id", "at")
+    spans = spark.createDataFrame([(i, i + 36) for i in range(0, 60, 7)], "first bigint, last bigint")
+    joined = join_intervals(points, spans, "at", "first", "last")
+    assert joined.count() == 9 * 37
+    assert joined._jdf.queryExecution().analyzed().toString().count(" AS level") <= 2
