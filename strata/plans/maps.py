@@ -8,7 +8,7 @@ the next vertex taken by a window over that ring only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import strip_space
@@ -131,24 +131,33 @@ def points_in_districts(points: DataFrame, vertices: DataFrame, cell: float = 0.
     """``points`` (``lon``, ``lat`` and more columns, all rows different) with the ``district_id`` of each district that holds them.
 
     A point is inside a ring when a ray eastwards crosses it an odd number of times, and in a district when it is inside a
-    ring that is no hole and in no hole of the same polygon.  Rings are cut into bands of ``cell`` degrees.  A point
-    meets only rings that reach both sides of it within its band, found by an equality join on grid cells, and of these only the edges in its band.
+    ring that is no hole and in no hole of the same polygon.  Outlines are cut into bands of ``cell`` degrees; a district's edges in a band are one row.  A
+    point meets only districts that reach both sides of it within its band, found by an equality join on grid cells, and is located there and then.
     """
     a, b = F.struct("lat", "lon"), F.struct(F.col("__nlat").alias("lat"), F.col("__nlon").alias("lon"))
-    edges = (ring_edges(vertices).where("lat <> __nlat").select(*RING, "is_hole", F.least(a, b).alias("__low"), F.greatest(a, b).alias("__high"))
+    low, high = F.least(a, b), F.greatest(a, b)
+    edges = (ring_edges(vertices).where("lat <> __nlat").select(*RING, "is_hole", low.alias("__low"), high.alias("__high"))
              .withColumn("__band", F.explode(F.sequence(F.floor(F.col("__low.lat") / cell), F.floor(F.col("__high.lat") / cell)))))
-    strips = edges.groupBy(*RING, "__band").agg(F.min(F.least("__low.lon", "__high.lon")).alias("__west"), F.max(F.greatest("__low.lon", "__high.lon")).alias("__east"))
+    slope = (F.col("__high.lon") - F.col("__low.lon")) / (F.col("__high.lat") - F.col("__low.lat"))
+    edge = F.struct(F.col("__low.lat").alias("south"), F.col("__high.lat").alias("north"), F.col("__low.lon").alias("lon"), slope.alias("slope"))
+    west, east = F.min("__west").alias("__west"), F.max("__east").alias("__east")
+    ends = edges.withColumns({"__edge": edge, "__west": F.least("__low.lon", "__high.lon"), "__east": F.greatest("__low.lon", "__high.lon")})
+    rings = ends.groupBy(*RING, "__band").agg(F.collect_list("__edge").alias("edges"), F.bool_or("is_hole").alias("__hole"), west, east)
+    ring = F.struct("polygon", "edges")
+    strips = rings.groupBy("district_id", "__band").agg(F.collect_list(F.when(~F.col("__hole"), ring)).alias("__outer"),
+                                                        F.collect_list(F.when(F.col("__hole"), ring)).alias("__holes"), west, east)
     strips = strips.withColumn("__column", F.explode(F.sequence(F.floor(F.col("__west") / cell), F.floor(F.col("__east") / cell))))
+
+    def crossed(e: Column) -> Column:
+        return (e["south"] <= F.col("lat")) & (F.col("lat") < e["north"]) & (F.col("lon") < e["lon"] + (F.col("lat") - e["south"]) * e["slope"])
+
+    def polygons(rings: str) -> Column:
+        """Polygons with a ring that holds the point."""
+        return F.transform(F.filter(rings, lambda r: F.size(F.filter(r["edges"], crossed)) % 2 == 1), lambda r: r["polygon"])
+
     placed = points.withColumns({"__band": F.floor(F.col("lat") / cell), "__column": F.floor(F.col("lon") / cell)})
     near = placed.join(strips, ["__band", "__column"]).where(F.col("lon").between(F.col("__west"), F.col("__east")))
-    slope = (F.col("__high.lon") - F.col("__low.lon")) / (F.col("__high.lat") - F.col("__low.lat"))
-    crossed = ((F.col("__low.lat") <= F.col("lat")) & (F.col("lat") < F.col("__high.lat"))
-               & (F.col("lon") < F.col("__low.lon") + (F.col("lat") - F.col("__low.lat")) * slope))
-    # One shuffle by point serves the three groupings.
-    rings = (near.join(edges, [*RING, "__band"]).repartition(*points.columns).groupBy(*points.columns, *RING)
-             .agg((F.count_if(crossed) % 2 == 1).alias("__inside"), F.bool_or("is_hole").alias("__hole")).where("__inside"))
-    polygons = rings.groupBy(*points.columns, "district_id", "polygon").agg(F.bool_or("__hole").alias("__hole")).where("NOT __hole")
-    return polygons.select(*points.columns, "district_id").distinct()
+    return near.where(F.size(F.array_except(polygons("__outer"), polygons("__holes"))) > 0).select(*points.columns, "district_id")
 
 
 def district_quake_exposure(quakes: DataFrame, vertices: DataFrame, measures: DataFrame) -> DataFrame:

@@ -63,3 +63,12 @@ def test_visitors_return(spark):
     rows = visitor_retention(views.withColumnRenamed("user", "user_id")).collect()
     assert sorted((str(r.first_day), r.days_later, r.cohort, r.visitors, r.share) for r in rows) == [
         ("2024-01-01", 0, 2, 2, 1.0), ("2024-01-01", 1, 2, 1, 0.5), ("2024-01-02", 0, 1, 1, 1.0), ("2024-01-02", 31, 1, 1, 1.0)]
+
+
+def test_points_are_located_without_a_shuffle_after_the_join(spark):
+    square = [(1, "a", 1, 1, i, lon, lat, False) for i, (lon, lat) in enumerate([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)], 1)]
+    vertices = spark.createDataFrame(square, "district_id bigint, dist_name string, polygon int, ring int, seq int, lon double, lat double, is_hole boolean")
+    located = points_in_districts(spark.createDataFrame([(0.5, 0.5), (1.5, 0.5)], "lon double, lat double"), vertices)
+    assert [tuple(r) for r in located.collect()] == [(0.5, 0.5, 1)]
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Join")[0]
