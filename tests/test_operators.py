@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from strata.operators import graphs
 from strata.operators.ranking import rank_by_value, top_k_per_group
 from strata.operators.timeseries import asof_last, gap_sessions
 from strata.plans import quakes
@@ -187,12 +188,23 @@ def test_a_replaced_feed_leaves_nothing_behind(spark, small_dir, tmp_folder):
     assert merged(ids[5:15], "overwrite") == set(ids[5:15])
 
 
-def test_merged_rows_carry_no_paths(spark, tmp_path):
-    spark.createDataFrame([("a", "1"), ("a", "2")], "id string, magnitude string").coalesce(1).write.parquet(str(tmp_path / "feed"))
-    raw = spark.read.parquet(str(tmp_path / "feed"))
-    feed = raw.select("*", *[F.lit(None).cast("string").alias(c) for c in ("date", "latitude", "longitude", "type", "depth", "magnitude_type")])
-    assert quakes.quake_change_log(feed).schema["__seq"].dataType.simpleString() == "bigint"
-    assert [r.magnitude for r in quake_upsert_by_id(spark, feed, str(tmp_path / "merged"), "first").collect()] == [2.0]
+@pytest.mark.parametrize("links", [0, 14])
+def test_closure_of_random_graphs_matches_brute_force(spark, links):
+    import random
+    rng = random.Random(links)
+    edges = {(rng.randrange(10), rng.randrange(10)) for _ in range(links)}
+    reached = set(edges)
+    while further := {(a, d) for a, b in reached for c, d in edges if b == c} - reached:
+        reached |= further
+    got = graphs.transitive_closure(spark.createDataFrame(sorted(edges), "src bigint, dst bigint"), block=4).collect()
+    assert sorted(map(tuple, got)) == sorted(reached)
+
+
+def test_closure_of_a_cycle_stores_no_pairs_of_its_vertices(spark, monkeypatch):
+    rows, store = [], graphs._checkpoint
+    monkeypatch.setattr(graphs, "_checkpoint", lambda df: rows.append((kept := store(df)).count()) or kept)
+    cycle = spark.createDataFrame([(i, (i + 1) % 12) for i in range(12)], "src bigint, dst bigint")
+    assert graphs.transitive_closure(cycle).count() == 144 and max(rows) <= 12
 
 
 def test_rows_with_nulls_in_different_columns_have_different_fingerprints(spark):
@@ -204,3 +216,11 @@ def test_a_swapped_value_is_found_in_a_copy(spark):
     source = spark.createDataFrame([(1, "a"), (2, "b"), (2, None)], "k int, v string")
     with pytest.raises(ValueError, match="swapped$"):
         check_same_rows(source, {"same": source, "swapped": spark.createDataFrame([(1, "b"), (2, "a"), (2, None)], "k int, v string")})
+
+
+def test_merged_rows_carry_no_paths(spark, tmp_path):
+    spark.createDataFrame([("a", "1"), ("a", "2")], "id string, magnitude string").coalesce(1).write.parquet(str(tmp_path / "feed"))
+    raw = spark.read.parquet(str(tmp_path / "feed"))
+    feed = raw.select("*", *[F.lit(None).cast("string").alias(c) for c in ("date", "latitude", "longitude", "type", "depth", "magnitude_type")])
+    assert quakes.quake_change_log(feed).schema["__seq"].dataType.simpleString() == "bigint"
+    assert [r.magnitude for r in quake_upsert_by_id(spark, feed, str(tmp_path / "merged"), "first").collect()] == [2.0]
