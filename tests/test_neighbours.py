@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
-from strata.operators.neighbours import nearest_neighbours
+from strata.operators.neighbours import nearest_neighbours, word_vectors
 from strata.plans.documents import word_neighbours
 
 
@@ -40,3 +41,22 @@ def test_near_vectors_are_found_in_blocks(spark):
     assert {(r.id, r.neighbour) for r in nearest_neighbours(frame, "id", "v", best=3).collect()} == best
     blocks = nearest_neighbours(frame, "id", "v", best=3, block=60, turns=6).collect()
     assert len(blocks) == 1800 and len({(r.id, r.neighbour) for r in blocks} & best) > 0.9 * len(best)
+
+
+def test_only_names_are_put_in_order(spark, capsys):
+    frame = spark.createDataFrame([(i, [float(i % 7), float(i % 11), 1.0]) for i in range(200)], "id long, v array<double>")
+    nearest_neighbours(frame, "id", "v", block=50).explain()
+    ordered = re.findall(r"rangepartitioning.*?ExistingRDD\[(.*?)\]", capsys.readouterr().out, re.DOTALL)
+    assert ordered and not any("vector" in columns for columns in ordered)
+
+
+def test_vectors_do_not_depend_on_batches(spark):
+    words = spark.createDataFrame([("a b c a d".split(),), ("b a e b a".split(),), (["a"],), ([],), (None,)], "w array<string>")
+    whole = {r.word: r.vector for r in word_vectors(words, "w", least=2, size=8).collect()}
+    rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        cut = {r.word: r.vector for r in word_vectors(words, "w", least=2, size=8).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    assert set(whole) == set(cut) == {"a", "b"} and all(np.allclose(whole[w], cut[w]) for w in whole)
