@@ -60,3 +60,14 @@ def test_partitioned_write_keeps_the_number_of_files_small(spark, tmp_folder):
     rows = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 5).alias("year"))
     back = spark.read.parquet(write_partitioned(rows, f"{tmp_folder}/t", ["year"]))
     assert back.count() == 4000 and len(back.inputFiles()) == 5
+
+
+def test_quakes_are_dealt_by_id_before_they_are_sorted(spark, capsys):
+    """Sorting within whole parts of files takes memory that grows with these parts."""
+    merged = spark.createDataFrame([], "id string, date string, type string, latitude double, longitude double, depth double, magnitude double, magnitude_type string")
+    recent = spark.range(3).selectExpr("string(id % 2) id", "'2017-01-0' || id || 'T00:00:00Z' time", "'quake' type", "'1' latitude", "'2' longitude", "'3' depth", "'4' mag", "'ml' mag_type")
+    found = quakes.quake_catalogue(merged, recent)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.rindex("partial_first") < plan.rindex("Exchange")
+    assert sorted(r.id for r in found.collect()) == ["0", "1"]
