@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from strata.operators import topics
 from strata.operators.survival import weibull_durations
 from strata.plans.documents import document_topics, document_topics_job
 from strata.plans.profiles import position_durations, position_durations_job
@@ -66,3 +67,34 @@ def test_planted_topics_are_found(spark, odd_dir):
     found = document_topics_job(spark, odd_dir).select("doc_id", "topic").toPandas().merge(langs, on="doc_id").dropna()
     common = found.groupby("topic").lang.agg(lambda x: x.value_counts().index[0])
     assert (found.topic.map(common) == found.lang).mean() >= 0.75
+
+
+def test_few_steps_find_the_same_weights(monkeypatch):
+    rng = np.random.default_rng(3)
+    likely = rng.gamma(100, 0.01, (10, 200))  # topics that share all their words, where plain steps creep
+    chances, counts = [likely[:, rng.permutation(200)[:80]] for _ in range(50)], [rng.integers(1, 5, 80).astype(float) for _ in range(50)]
+    taken = []
+    digamma = topics.exp_digamma
+
+    def evidence(weights):
+        return np.array([(n * np.log(w / w.sum() @ c)).sum() for w, c, n in zip(weights, chances, counts)])
+
+    def counted(x):
+        taken.append(len(x))
+        return digamma(x)
+
+    monkeypatch.setattr(topics, "exp_digamma", counted)
+    quick, quick_steps = topics.topic_weights(chances, counts), sum(taken)
+    taken.clear()
+    monkeypatch.setattr(topics, "DRAWN_OUT", 0)
+    plain, plain_steps = topics.topic_weights(chances, counts), sum(taken)
+    assert quick_steps * 4 < plain_steps
+    assert evidence(quick).sum() == pytest.approx(evidence(plain).sum(), rel=1e-3)
+    assert quick.sum(axis=1) == pytest.approx([n.sum() + 10 * topics.PRIOR for n in counts])
+
+
+def test_topics_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(4)
+    docs = spark.createDataFrame([(i, " ".join(f"{'abc'[i % 3]}{k}" for k in rng.integers(0, 40, 30))) for i in range(200)], "doc_id long, text string")
+    one, many = (np.stack(document_topics(docs.repartition(n), rounds=5).toPandas().sort_values("doc_id").shares) for n in (1, 5))
+    assert one == pytest.approx(many, abs=1e-3)
